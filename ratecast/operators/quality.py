@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ratecast.functions import columns as C
 from ratecast.schemas import FEATURES
@@ -93,19 +94,18 @@ def rating_key_skew(ratings: DataFrame, k: int = 20) -> DataFrame:
     Each ranking is a per-key count followed by a top-k, which Spark runs as
     a per-partition top-k merged in one small final step.
     """
-    total = ratings.agg(F.count(F.lit(1)).alias("total"))
+    total = ratings.agg(F.count(F.lit(1))).scalar()
     parts = []
     for entity, key in (("business", "business_id"), ("user", "user_id")):
         counts = ratings.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("rating_rows"))
         top = counts.orderBy(F.col("rating_rows").desc(), F.col("id").asc()).limit(k)
         parts.append(top.withColumn("entity", F.lit(entity)))
     top_all = parts[0].unionByName(parts[1])
-    from pyspark.sql.window import Window
     # The ranked frame holds at most 2k rows, so this window is tiny.
     w = Window.partitionBy("entity").orderBy(F.col("rating_rows").desc(), F.col("id").asc())
-    return top_all.crossJoin(F.broadcast(total)).select(
+    return top_all.select(
         "entity", F.row_number().over(w).alias("rank"), "id", "rating_rows",
-        (F.col("rating_rows") / F.col("total")).alias("share"),
+        (F.col("rating_rows") / total).alias("share"),
     )
 
 
@@ -114,7 +114,6 @@ def label_distribution(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     labelled = ratings.select(F.lit("ratings").alias("source"), "stars").unionByName(
         pairs.filter(F.col("stars").isNotNull()).select(F.lit("pairs").alias("source"), "stars"))
     counts = labelled.groupBy("source", "stars").agg(F.count(F.lit(1)).alias("label_rows"))
-    from pyspark.sql.window import Window
     # One row per source and star value: a handful of rows per source.
     w = Window.partitionBy("source")
     return counts.select("source", "stars", "label_rows",
@@ -184,3 +183,27 @@ def approx_distinct_ids(ratings: DataFrame, pairs: DataFrame, rsd: float = 0.01)
             F.struct(F.lit(f"{table}.business_id").alias("column_name"), F.col("b").alias("approx_distinct")),
         )).alias("r")).select("r.*")
     return one(ratings, "ratings").unionByName(one(pairs, "pairs"))
+
+
+def profile_rating_gap(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """How far profile averages are from the mean of the ratings they summarise.
+
+    One row per entity ('user', 'business'): ids with both a profile and at
+    least one rating, the mean absolute gap between the profile's average
+    stars and the mean of that id's ratings, the share of ids within half a
+    star, and the Pearson correlation of the two.  Close agreement means the
+    profile averages already summarise the ratings (and possibly held-out
+    ones), which the model reads as features.
+    """
+    def one(entity: str, key: str, profile: DataFrame, stars: str) -> DataFrame:
+        means = ratings.groupBy(key).agg(F.avg("stars").alias("_mean"))
+        both = means.join(profile.select(key, F.col(stars).cast("double").alias("_profile")), key)
+        gap = F.abs(F.col("_profile") - F.col("_mean"))
+        return both.agg(
+            F.count(F.lit(1)).alias("ids_compared"),
+            F.avg(gap).alias("mean_abs_gap"),
+            F.avg(F.when(gap <= 0.5, 1.0).otherwise(0.0)).alias("share_within_half_star"),
+            F.corr("_profile", "_mean").alias("correlation"),
+        ).select(F.lit(entity).alias("entity"), "*")
+    return one("user", "user_id", users, "average_stars").unionByName(
+        one("business", "business_id", businesses, "stars"))

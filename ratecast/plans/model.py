@@ -91,16 +91,26 @@ def fit_rating_model(matrix: DataFrame, params: BoostParams = FINAL,
                      features: list[str] = FEATURES) -> PipelineModel:
     """Fit the feature assembly and the boosted trees on a labelled matrix.
 
-    The model input is materialised once as a reliable checkpoint, so a lost
-    executor during the many boosting passes recomputes nothing upstream.
+    The model input is spread over at least as many partitions as the
+    cluster runs tasks at once (small inputs often arrive as one file), then
+    materialised once as a reliable checkpoint, so a lost executor during the
+    many boosting passes recomputes nothing upstream.
     """
-    data = model_input(matrix, features).checkpoint(eager=True)
-    return Pipeline(stages=[assembler(features), params.regressor()]).fit(data)
+    return Pipeline(stages=[assembler(features), params.regressor()]).fit(
+        spread_and_checkpoint(model_input(matrix, features)))
 
 
-def predict(model: PipelineModel, matrix: DataFrame) -> DataFrame:
-    """Each matrix row with its prediction; keys and label stay in the row."""
-    keep = [c for c in ("user_id", "business_id", LABEL) if c in matrix.columns]
+def spread_and_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per task slot, checkpointed."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df.checkpoint(eager=True)
+
+
+def predict(model: PipelineModel, matrix: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each matrix row with its prediction; keys, label and ``extra`` stay in the row."""
+    keep = [c for c in ("user_id", "business_id", LABEL, *extra) if c in matrix.columns]
     feats = model.stages[0].getInputCols()
     scored = model.transform(matrix.select(*keep, *[F.col(f).cast("double").alias(f) for f in feats]))
     return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
@@ -130,6 +140,13 @@ def stop_round(curve: list[float], patience: int = PATIENCE) -> int:
     return n
 
 
+def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """(feature, importance) of the fitted trees, importances summing to 1."""
+    names = model.stages[0].getInputCols()
+    weights = model.stages[-1].featureImportances.toArray()
+    return [(n, float(w)) for n, w in zip(names, weights)]
+
+
 # --- the model store -----------------------------------------------------------
 
 class ModelStore:
@@ -235,7 +252,7 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
     concurrently as independent Spark jobs.
     """
     spark = matrix.sparkSession
-    folded = matrix.withColumn("_fold", fold_column(n_folds)).checkpoint(eager=True)
+    folded = spread_and_checkpoint(matrix.withColumn("_fold", fold_column(n_folds)))
     top = max(trees)
     jobs = [(d, r, k) for d in depths for r in rates for k in range(n_folds)]
 

@@ -345,6 +345,29 @@ def score_with_saved_model_job(spark: SparkSession, folder: str) -> DataFrame:
                                         run_folder(spark, "predictions"))
 
 
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each feature in the trained model, ranked."""
+    _, model = _trained(spark, folder)
+    rows = sorted(M.feature_importances(model), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(n, w, k + 1) for k, (n, w) in enumerate(rows)],
+                                 "feature string, importance double, rank int")
+
+
+def cold_start_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the imputed predictions by whether user and business were known."""
+    i, model = _trained(spark, folder)
+    flagged = X.imputed_matrix(i.pairs, i.user_features, i.profile, i.user_means, i.business_means)
+    scored = M.predict(model, flagged, ("_user_known", "_business_known"))
+    return E.grouped_rmse(scored.withColumnRenamed("_user_known", "user_known")
+                          .withColumnRenamed("_business_known", "business_known"),
+                          ["user_known", "business_known"])
+
+
+def profile_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return Q.profile_rating_gap(i.ratings, i.users, i.businesses)
+
+
 # --- item-based collaborative filtering ------------------------------------------------------
 
 def item_based_cf_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -314,6 +314,22 @@ CHECKIN_TOTALS_BY_BUSINESS_SQL = """SELECT business_id, count(*) AS checkin_rows
   CAST(sum(coalesce(list_sum(map_values(time)), 0)) AS BIGINT) AS num_checkin
 FROM checkins GROUP BY business_id"""
 
+PROFILE_RATING_GAP_SQL = _with(_RR) + """, um AS (
+  SELECT m.user_id, m.mean, CAST(u.average_stars AS DOUBLE) AS profile
+  FROM (SELECT user_id, avg(stars) AS mean FROM rr GROUP BY user_id) m
+  JOIN users u ON u.user_id = m.user_id),
+bm AS (
+  SELECT m.business_id, m.mean, CAST(b.stars AS DOUBLE) AS profile
+  FROM (SELECT business_id, avg(stars) AS mean FROM rr GROUP BY business_id) m
+  JOIN businesses b ON b.business_id = m.business_id)
+SELECT 'user' AS entity, count(*) AS ids_compared, avg(abs(profile - mean)) AS mean_abs_gap,
+       avg(CASE WHEN abs(profile - mean) <= 0.5 THEN 1.0 ELSE 0.0 END) AS share_within_half_star,
+       corr(profile, mean) AS correlation FROM um
+UNION ALL
+SELECT 'business', count(*), avg(abs(profile - mean)),
+       avg(CASE WHEN abs(profile - mean) <= 0.5 THEN 1.0 ELSE 0.0 END),
+       corr(profile, mean) FROM bm"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "read_ratings": READ_RATINGS_SQL,
@@ -368,4 +384,5 @@ REFERENCE_SQL = {
     "stream_photo_counts": PHOTO_COUNTS_SQL,
     "stream_checkin_totals": CHECKIN_TOTALS_BY_BUSINESS_SQL,
     "upsert_business_profiles": BUSINESS_PROFILE_SQL,
+    "profile_rating_gap": PROFILE_RATING_GAP_SQL,
 }
