@@ -62,7 +62,7 @@ class BoostParams:
             lossType="squared", maxIter=self.n_trees, maxDepth=self.max_depth,
             stepSize=self.spark_step, subsamplingRate=self.row_subsample,
             featureSubsetStrategy=subset, maxBins=self.max_bins, seed=self.seed,
-            cacheNodeIds=True, checkpointInterval=10,
+            checkpointInterval=10,
         )
 
 
