@@ -3,9 +3,15 @@
 Ratings and pairs are the large side; user features and business profiles are
 one (or a few) rows per entity.  The entity side is broadcast only after its
 row count has been measured and found under a byte budget, so its size is
-proven rather than estimated from compressed files.  Beyond the budget the
-join is a shuffled sort-merge join, where adaptive execution splits the
-partitions of hot keys (one business may hold a large share of all ratings).
+proven rather than estimated from compressed files.
+
+Beyond the budget the join is shuffled, and hot keys are split off first: a
+sample of the large side finds the keys that hold at least ``HOT_SHARE`` of
+its rows (at most ``1 / HOT_SHARE`` keys, so the list is bounded).  Rows with
+those keys join a broadcast of their few entity rows, without a shuffle; all
+other rows take the sort-merge join, where adaptive execution can still split
+oversized partitions.  One business holding a third of all ratings therefore
+never lands in a single task.
 """
 
 from __future__ import annotations
@@ -38,6 +44,22 @@ def fits_broadcast(small: DataFrame, budget: int = BROADCAST_BUDGET_BYTES) -> bo
     return small.count() * row_bytes(small) <= budget
 
 
+# Share of the large side's rows from which a key counts as hot.
+HOT_SHARE = 0.01
+# Fraction of the large side sampled to find hot keys.
+HOT_SAMPLE = 0.01
+
+
+def hot_keys(big: DataFrame, on: str, share: float = HOT_SHARE,
+             fraction: float = HOT_SAMPLE, seed: int = 11) -> list:
+    """Keys holding at least ``share`` of a sample of ``big`` (at most 1/share keys)."""
+    sample = big.select(on).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    rows = counts.filter((F.col("_n") >= total * share) & F.col(on).isNotNull()).collect()
+    return [r[on] for r in rows]
+
+
 def entity_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
                 budget: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
     """Join ``big`` with the per-entity table ``small`` on ``on``.
@@ -46,5 +68,23 @@ def entity_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("entity_join supports inner and left joins")
-    right = F.broadcast(small) if fits_broadcast(small, budget) else small
-    return big.join(right, on=on, how=how)
+    if fits_broadcast(small, budget):
+        return big.join(F.broadcast(small), on=on, how=how)
+    if big.isStreaming:
+        return big.join(small, on=on, how=how)
+    return split_hot_join(big, small, on, how, hot_keys(big, on), budget)
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, on: str, how: str, keys: list,
+                   budget: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
+    """Join the rows of hot ``keys`` by broadcast and all other rows by shuffle."""
+    if not keys:
+        return big.join(small, on=on, how=how)
+    is_hot = F.col(on).isin(keys)
+    hot_small = small.filter(is_hot)
+    if not fits_broadcast(hot_small, budget):
+        return big.join(small, on=on, how=how)
+    hot = big.filter(is_hot).join(F.broadcast(hot_small), on=on, how=how)
+    cold_big = big.filter(F.col(on).isNull() | ~is_hot)
+    cold = cold_big.join(small.filter(~is_hot), on=on, how=how)
+    return hot.unionByName(cold)

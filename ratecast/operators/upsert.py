@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratecast.operators import features as X
@@ -52,9 +53,16 @@ class ProfileStore:
         log = self.commits()
         return [] if log is None else sorted(r["batch_id"] for r in log.select("batch_id").collect())
 
-    def _committed(self, table: str) -> DataFrame:
-        raw = self.spark.read.parquet(f"{self.folder}/raw/{table}")
-        return raw.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+    def _committed(self, table: str) -> DataFrame | None:
+        """Committed raw rows of ``table``; None when no batch brought any."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        try:
+            raw = self.spark.read.parquet(f"{self.folder}/raw/{table}")
+        except AnalysisException:
+            return None
+        return raw.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
 
     def current(self) -> DataFrame | None:
         """The profile table after the latest committed batch."""
@@ -84,7 +92,7 @@ class ProfileStore:
                .parquet(f"{self.folder}/raw/{table}"))
         touched = (businesses.select("business_id").unionByName(checkins.select("business_id"))
                    .unionByName(photos.select("business_id")).distinct())
-        visible = {t: self._committed(t) if self.commits() is not None else None for t in RAW_TABLES}
+        visible = {t: self._committed(t) for t in RAW_TABLES}
 
         def seen(table: str) -> DataFrame:
             cur = tagged[table].withColumn("batch_id", F.lit(batch_id).cast("bigint"))

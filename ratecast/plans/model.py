@@ -6,9 +6,9 @@ model is a ``PipelineModel`` (feature assembly plus trees) that keeps the
 feature order with it, so a model saved today scores tomorrow's matrix the
 same way.
 
-The configuration matches the project's published model: 275 trees of depth
-8, learning rate 0.07, 0.875 of the rows and 0.7 of the features per tree,
-L1 and L2 leaf penalties of 0.01.  Differences of Spark's ``GBTRegressor``:
+The default configuration is 275 trees of depth 8, learning rate 0.07, 0.875
+of the rows and 0.7 of the features per tree, L1 and L2 leaf penalties of
+0.01.  Differences of Spark's ``GBTRegressor``:
 
 * its squared-error gradient is twice the residual, so the learning rate is
   halved to take the same step (``spark_step``);
@@ -39,7 +39,7 @@ UNSUPPORTED = ("l1", "l2")
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosting configuration, in the project's (learning-rate) terms."""
+    """Boosting configuration, stated with the usual (unhalved) learning rate."""
 
     n_trees: int = 275
     max_depth: int = 8
@@ -66,7 +66,7 @@ class BoostParams:
         )
 
 
-# The project's final configuration and the grid it was searched from.
+# The default configuration and the grid searched by the tuning job.
 FINAL = BoostParams()
 GRID_TREES = (50, 100, 150)
 GRID_DEPTHS = (3, 5, 7)
@@ -181,14 +181,18 @@ class ModelStore:
             return None
         return rows[0]["path"] if rows else None
 
+    def _memo(self, key: str) -> str:
+        # Loaded models belong to one Spark application.
+        return f"{self.spark.sparkContext.applicationId}/{key}"
+
     def get(self, key: str) -> PipelineModel | None:
-        if key in self._loaded:
-            return self._loaded[key]
+        if self._memo(key) in self._loaded:
+            return self._loaded[self._memo(key)]
         path = self._lookup(key)
         if path is None:
             return None
         model = PipelineModel.load(path)
-        self._loaded[key] = model
+        self._loaded[self._memo(key)] = model
         return model
 
     def put(self, key: str, model: PipelineModel) -> str:
@@ -196,7 +200,7 @@ class ModelStore:
         model.save(path)
         row = self.spark.createDataFrame([(key, path)], "key string, path string")
         row.write.mode("append").parquet(self.manifest)
-        self._loaded[key] = model
+        self._loaded[self._memo(key)] = model
         return path
 
     def fit_or_load(self, key: str, fit) -> PipelineModel:

@@ -99,6 +99,6 @@ def test_model_store_reuses_fits(spark, inputs, scratch_dir):
         return M.fit_rating_model(inputs.training_matrix, M.BoostParams(n_trees=2, max_depth=2))
     key = store.key("test", [1, 2, 3])
     store.fit_or_load(key, fit)
-    M.ModelStore._loaded.pop(key)
+    M.ModelStore._loaded.clear()
     again = M.ModelStore(spark, f"{scratch_dir}/store").fit_or_load(key, fit)
     assert len(calls) == 1 and isinstance(again, PipelineModel)
