@@ -32,11 +32,11 @@ class RatingInputs:
     # typed inputs
     @cached_property
     def ratings(self) -> DataFrame:
-        return S.read_ratings(self.raw("ratings"))
+        return S.read_ratings(S.spread_partitions(self.raw("ratings")))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return S.read_pairs(self.raw("pairs"))
+        return S.read_pairs(S.spread_partitions(self.raw("pairs")))
 
     @cached_property
     def users(self) -> DataFrame:

@@ -246,8 +246,12 @@ def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Offending input rows, written to a quarantine table and returned from it."""
     i = _inputs(spark, folder)
-    return _violations(i.raw("ratings"), i.raw("users"), i.raw("businesses"), i.raw("checkins"))
+    report = _violations(i.raw("ratings"), i.raw("users"), i.raw("businesses"), i.raw("checkins"))
+    path = run_folder(spark, "quarantine")
+    sinks.write_table(report, path)
+    return spark.read.parquet(path)
 
 
 # --- metrics of a fixed stand-in score ----------------------------------------------------

@@ -362,6 +362,7 @@ REFERENCE_SQL = {
     "training_matrix": TRAINING_MATRIX_SQL,
     "feature_tables_job": TRAINING_MATRIX_SQL,
     "scoring_matrix_drop": SCORING_MATRIX_DROP_SQL,
+    "scoring_matrix": SCORING_MATRIX_DROP_SQL,
     "scoring_matrix_impute": SCORING_MATRIX_IMPUTE_SQL,
     "impute_means": IMPUTE_MEANS_SQL,
     "user_means": USER_MEANS_SQL,

@@ -26,6 +26,17 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per task slot.
+
+    A small fact table stored as one file (one row group) is scanned as one
+    partition, which would run all of its per-row work in a single task;
+    large tables already arrive in many partitions and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def load_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     return {n: load_table(spark, folder, n) for n in names}
 

@@ -20,7 +20,12 @@ SKIP = {"upsert_business_profiles"}
 NAMES = sorted(n for n in REFERENCE_SQL if n not in SKIP)
 
 
+# Names that run the same function as another registered name.
+ALIASES = {"scoring_matrix": "scoring_matrix_drop"}
+
+
 def runner(name):
+    name = ALIASES.get(name, name)
     return getattr(R, name, None) or getattr(ST, name)
 
 
