@@ -62,7 +62,7 @@ class ProfileStore:
             raw = self.spark.read.parquet(f"{self.folder}/raw/{table}")
         except AnalysisException:
             return None
-        return raw.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+        return raw.join(commits, ["batch_id", "attempt"], "left_semi")
 
     def current(self) -> DataFrame | None:
         """The profile table after the latest committed batch."""

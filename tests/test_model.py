@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_folder
+from ratecast.operators import features as X
 from ratecast.plans import evaluation as E
 from ratecast.plans import model as M
 from ratecast.plans.inputs import RatingInputs
@@ -102,3 +103,23 @@ def test_model_store_reuses_fits(spark, inputs, scratch_dir):
     M.ModelStore._loaded.clear()
     again = M.ModelStore(spark, f"{scratch_dir}/store").fit_or_load(key, fit)
     assert len(calls) == 1 and isinstance(again, PipelineModel)
+
+
+def test_feature_importances_cover_every_feature(fitted):
+    weights = M.feature_importances(fitted)
+    assert [n for n, _ in weights] == FEATURES
+    assert math.isclose(sum(w for _, w in weights), 1.0, rel_tol=1e-9)
+    assert all(w >= 0 for _, w in weights)
+
+
+def test_cold_start_groups_cover_every_labelled_pair(inputs, fitted):
+    flagged = X.imputed_matrix(inputs.pairs, inputs.user_features, inputs.profile,
+                               inputs.user_means, inputs.business_means)
+    scored = M.predict(fitted, flagged, ("_user_known", "_business_known"))
+    groups = E.grouped_rmse(scored, ["_user_known", "_business_known"]).collect()
+    assert len(groups) <= 4
+    assert sum(g.n_scored for g in groups) == inputs.pairs.filter("stars is not null").count()
+    known = [g for g in groups if g._user_known and g._business_known][0]
+    drop = E.rmse(M.predict(fitted, inputs.scoring_matrix)).first()
+    assert known.n_scored == drop["n_scored"]
+    assert math.isclose(known.rmse, drop["rmse"], rel_tol=1e-9)
