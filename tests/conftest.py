@@ -11,12 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-DATA = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(DATA, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,7 +6,7 @@ import bisect
 
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from datasets import data_folder
 from ratecast.operators import quality as Q
 from ratecast.plans.inputs import RatingInputs
 from ratecast.schemas import FEATURES

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from conftest import data_folder
+from datasets import data_folder
 from ratecast.plans import on_tables as R
 from ratecast.plans.reference_sql import REFERENCE_SQL
 from ratecast.streaming import on_tables as ST

@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from datasets import data_folder
 from plans_util import plan_text
 from ratecast.operators import joins
 from ratecast.plans import evaluation as E

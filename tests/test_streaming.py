@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_folder
+from datasets import data_folder
 from ratecast.operators import features as X
 from ratecast.plans import evaluation as E
 from ratecast.plans import model as M

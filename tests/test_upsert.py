@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_folder
+from datasets import data_folder
 from ratecast.operators.upsert import ProfileStore
 from ratecast.plans.inputs import RatingInputs
 
