@@ -35,6 +35,9 @@ from pyspark.sql import types as T
 from ratecast.schemas import FEATURES, LABEL
 
 UNSUPPORTED = ("l1", "l2")
+# Version of the training code; part of every model-store key, so a model
+# stored by earlier training code is never reused.
+TRAINING_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -169,7 +172,8 @@ class ModelStore:
 
     @staticmethod
     def key(*parts: object) -> str:
-        blob = json.dumps([asdict(p) if isinstance(p, BoostParams) else p for p in parts],
+        blob = json.dumps([TRAINING_FORMAT] + [asdict(p) if isinstance(p, BoostParams) else p
+                                               for p in parts],
                           sort_keys=True, default=str)
         return hashlib.sha256(blob.encode()).hexdigest()[:32]
 

@@ -14,14 +14,14 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="ratecast-test-")
+    # The checkpoint folder comes from the session's configuration; when it
+    # is unset, the library falls back to a private scratch folder in local mode.
     session = (SparkSession.builder.master("local[4]")
                .appName("ratecast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
