@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecast.operators.validation import require_valid_inputs
 from ratecast.plans import evaluation as E
@@ -18,15 +20,24 @@ from ratecast.plans.inputs import RatingInputs
 from ratecast.sources import sinks
 
 
-def input_signature(inputs: RatingInputs) -> list:
-    """What identifies the training data: files, row counts and as-of time.
+def table_fingerprint(df: DataFrame) -> list:
+    """Row count and an order-independent sum of row hashes of ``df``.
 
-    Row counts of stored tables come from file metadata, so this is cheap.
+    One aggregation pass; equal tables give equal fingerprints, and a changed
+    row changes the sum with near certainty.
     """
+    cols = [F.array_sort(F.map_entries(F.col(f.name))) if isinstance(f.dataType, T.MapType)
+            else F.col(f.name) for f in df.schema.fields]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
+    return [int(row["n"]), str(row["h"])]
+
+
+def input_signature(inputs: RatingInputs) -> list:
+    """What identifies the training data: the content of its tables and the as-of time."""
     sig = [str(inputs.as_of)]
     for name in ("ratings", "users", "businesses", "checkins", "photos"):
-        raw = inputs.raw(name)
-        sig.append([name, sorted(raw.inputFiles()), raw.count()])
+        sig.append([name, table_fingerprint(inputs.raw(name))])
     return sig
 
 

@@ -37,20 +37,24 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder of the session, for stored models and job outputs.
 
-    Reads ``spark.checkpoint.dir`` (or a folder already set on the context).
-    When neither is set and the session runs in local mode, a fresh scratch
-    folder is created and registered; on a cluster that is an error.
+    This is ``spark.checkpoint.dir`` as configured (Spark keeps its own
+    lineage checkpoints in a per-application folder inside it), else the
+    folder already set on the context.  When neither is set and the session
+    runs in local mode, a fresh scratch folder is created and registered; on
+    a cluster that is an error.  Lineage checkpoints are always enabled on
+    return.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if sc.master.startswith("local"):
         scratch = tempfile.mkdtemp(prefix="ratecast-ckpt-")
         sc.setCheckpointDir(scratch)
