@@ -251,30 +251,38 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
                       parallelism: int = 4) -> DataFrame:
     """Cross-validated MSE of every grid point, with early stopping.
 
-    For each depth, rate and fold one ensemble of ``max(trees)`` trees is
-    grown on the other folds.  Boosting is sequential, so its first ``n``
-    trees are exactly the ensemble of ``n`` trees; one fit therefore serves
-    every tree count of the grid.  Per tree count, early stopping picks the
-    round after which ``patience`` rounds bring no gain on ``validation``, and
-    the fold's score is the held-out MSE at that round.  Fits run
-    concurrently as independent Spark jobs.
+    For each depth, rate and fold, ensembles are grown on the other folds.
+    Boosting is sequential and the grid samples neither rows nor features, so
+    the first ``n`` trees of a larger ensemble are exactly the ensemble of
+    ``n`` trees: one fit serves every tree count.  Per tree count, early
+    stopping picks the round after which ``patience`` rounds bring no gain on
+    ``validation``, and the fold's score is the held-out MSE at that round.
+    The smallest tree count is fitted first; only when boosting has not
+    halted within it is the largest ensemble grown.  Fits run concurrently as
+    independent Spark jobs.
     """
     spark = matrix.sparkSession
     folded = spread_and_checkpoint(matrix.withColumn("_fold", fold_column(n_folds)))
-    top = max(trees)
+    low, top = min(trees), max(trees)
     jobs = [(d, r, k) for d in depths for r in rates for k in range(n_folds)]
 
+    def fit_curves(depth: float, rate: float, k: int, n_trees: int):
+        params = replace(base, n_trees=n_trees, max_depth=depth, learning_rate=rate)
+        model = fit_rating_model(folded.filter(F.col("_fold") != k), params)
+        return (loss_curve(model, validation),
+                loss_curve(model, folded.filter(F.col("_fold") == k)))
+
     def run(job):
         depth, rate, k = job
-        params = replace(base, n_trees=top, max_depth=depth, learning_rate=rate)
-        model = fit_rating_model(folded.filter(F.col("_fold") != k), params)
-        held = loss_curve(model, folded.filter(F.col("_fold") == k))
-        val = loss_curve(model, validation)
-        out = []
-        for n in trees:
-            stop = stop_round(val[:n], patience)
-            out.append((n, depth, rate, held[stop - 1]))
-        return out
+        val, held = fit_curves(depth, rate, k, low)
+        stop = stop_round(val, patience)
+        if stop + patience <= low:
+            # Boosting halted within the smallest ensemble, so every larger
+            # tree count of the grid halts at the same round.
+            return [(n, depth, rate, held[stop - 1]) for n in trees]
+        if top > low:
+            val, held = fit_curves(depth, rate, k, top)
+        return [(n, depth, rate, held[stop_round(val[:n], patience) - 1]) for n in trees]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = [row for rows in pool.map(run, jobs) for row in rows]

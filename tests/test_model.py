@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -124,3 +125,19 @@ def test_cold_start_groups_cover_every_labelled_pair(inputs, fitted):
     drop = E.rmse(M.predict(fitted, inputs.scoring_matrix)).first()
     assert known.n_scored == drop["n_scored"]
     assert math.isclose(known.rmse, drop["rmse"], rel_tol=1e-9)
+
+
+def test_tuning_equals_separate_fits_per_tree_count(inputs):
+    trees, depth, rate, patience = (4, 12), 2, 0.3, 2
+    grid = M.tune_rating_model(inputs.training_matrix, inputs.scoring_matrix, trees=trees,
+                               depths=(depth,), rates=(rate,), patience=patience, parallelism=2)
+    got = {r.n_trees: r.mean_cv_mse for r in grid.collect()}
+    folded = inputs.training_matrix.withColumn("_fold", M.fold_column(3)).cache()
+    for n in trees:
+        scores = []
+        for k in range(3):
+            params = replace(M.GRID_BASE, n_trees=n, max_depth=depth, learning_rate=rate)
+            model = M.fit_rating_model(folded.filter(F.col("_fold") != k), params)
+            stop = M.stop_round(M.loss_curve(model, inputs.scoring_matrix), patience)
+            scores.append(M.loss_curve(model, folded.filter(F.col("_fold") == k))[stop - 1])
+        assert math.isclose(got[n], sum(scores) / 3, rel_tol=1e-9), (n, got[n], scores)
