@@ -84,7 +84,7 @@ def rating_report_job(inputs: RatingInputs, out_path: str, params: M.BoostParams
 
 
 def tune(inputs: RatingInputs, store: M.ModelStore | None = None,
-         parallelism: int = 4) -> DataFrame:
+         parallelism: int = 8) -> DataFrame:
     """Grid search over the 27 default points (stored when a store is given)."""
     def run() -> DataFrame:
         return M.tune_rating_model(inputs.training_matrix, inputs.scoring_matrix,

@@ -248,7 +248,7 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
                       trees: tuple[int, ...] = GRID_TREES, depths: tuple[int, ...] = GRID_DEPTHS,
                       rates: tuple[float, ...] = GRID_RATES, n_folds: int = 3,
                       base: BoostParams = GRID_BASE, patience: int = PATIENCE,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Cross-validated MSE of every grid point, with early stopping.
 
     For each depth, rate and fold, ensembles are grown on the other folds.
@@ -259,7 +259,9 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
     ``validation``, and the fold's score is the held-out MSE at that round.
     The smallest tree count is fitted first; only when boosting has not
     halted within it is the largest ensemble grown.  Fits run concurrently as
-    independent Spark jobs.
+    independent Spark jobs, ``parallelism`` at a time; each concurrent fit
+    caches its own binned copy of two thirds of the matrix, which bounds
+    ``parallelism`` on very large inputs.
     """
     spark = matrix.sparkSession
     folded = spread_and_checkpoint(matrix.withColumn("_fold", fold_column(n_folds)))
