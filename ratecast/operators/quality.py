@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ratecast.functions import columns as C
+from ratecast.operators.joins import BROADCAST_BUDGET_BYTES, row_bytes
 from ratecast.schemas import FEATURES
 
 
@@ -207,3 +208,25 @@ def profile_rating_gap(ratings: DataFrame, users: DataFrame, businesses: DataFra
         ).select(F.lit(entity).alias("entity"), "*")
     return one("user", "user_id", users, "average_stars").unionByName(
         one("business", "business_id", businesses, "stars"))
+
+
+def join_sizing(fact: DataFrame, entity: DataFrame, key: str, name: str,
+                budget: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
+    """One row sizing the join of ``fact`` with ``entity`` on ``key``.
+
+    entity_rows and entity_bytes (rows times the in-memory row size used for
+    broadcast decisions), whether that fits the broadcast budget, fact_rows,
+    and the fact side's most frequent key with its share of the rows (ties
+    to the smallest key).  The top key comes from a per-key count and a
+    top-1, both partially aggregated.
+    """
+    entity_rows = entity.agg(F.count(F.lit(1))).scalar()
+    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = per_key.orderBy(F.col("_n").desc(), F.col(key).asc()).limit(1)
+    entity_bytes = entity_rows * F.lit(row_bytes(entity))
+    return top.select(
+        F.lit(name).alias("join_name"), entity_rows.alias("entity_rows"),
+        entity_bytes.alias("entity_bytes"), (entity_bytes <= F.lit(budget)).alias("broadcast"),
+        fact_rows.alias("fact_rows"), F.col(key).alias("hottest_key"),
+        (F.col("_n") / fact_rows).alias("hottest_share"))

@@ -245,6 +245,21 @@ def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     return Q.approx_distinct_ids(i.ratings, i.pairs)
 
 
+def join_sizing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes, broadcast decisions and hottest keys of the four entity joins."""
+    i = _inputs(spark, folder)
+    parts = [
+        Q.join_sizing(i.ratings, i.profile, "business_id", "ratings_businesses"),
+        Q.join_sizing(i.ratings, i.user_features, "user_id", "ratings_users"),
+        Q.join_sizing(i.pairs, i.profile, "business_id", "pairs_businesses"),
+        Q.join_sizing(i.pairs, i.user_features, "user_id", "pairs_users"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def input_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Offending input rows, written to a quarantine table and returned from it."""
     i = _inputs(spark, folder)

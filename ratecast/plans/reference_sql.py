@@ -330,6 +330,31 @@ SELECT 'business', count(*), avg(abs(profile - mean)),
        avg(CASE WHEN abs(profile - mean) <= 0.5 THEN 1.0 ELSE 0.0 END),
        corr(profile, mean) FROM bm"""
 
+# In-memory row sizes used for broadcast decisions: 16 bytes of header, 64 per
+# text field and 8 per fixed-width field (profiles: 1 text, 16 numbers;
+# user features: 1 text, 7 numbers).
+_PROFILE_ROW_BYTES = 16 + 64 + 16 * 8
+_USER_ROW_BYTES = 16 + 64 + 7 * 8
+_BROADCAST_BUDGET = 128 * 1024 * 1024
+
+
+def _sizing(name: str, fact: str, entity: str, key: str, width: int) -> str:
+    return f"""SELECT '{name}' AS join_name, (SELECT count(*) FROM {entity}) AS entity_rows,
+  (SELECT count(*) FROM {entity}) * {width} AS entity_bytes,
+  (SELECT count(*) FROM {entity}) * {width} <= {_BROADCAST_BUDGET} AS broadcast,
+  (SELECT count(*) FROM {fact}) AS fact_rows, hottest_key,
+  n / (SELECT count(*) FROM {fact}) AS hottest_share
+FROM (SELECT {key} AS hottest_key, count(*) AS n FROM {fact}
+      GROUP BY {key} ORDER BY n DESC, {key} ASC LIMIT 1)"""
+
+
+JOIN_SIZING_REPORT_SQL = _with(_RR, _RP, _UF, *_PROFILE_CTES) + "\nUNION ALL\n".join([
+    _sizing("ratings_businesses", "rr", "prof", "business_id", _PROFILE_ROW_BYTES),
+    _sizing("ratings_users", "rr", "uf", "user_id", _USER_ROW_BYTES),
+    _sizing("pairs_businesses", "rp", "prof", "business_id", _PROFILE_ROW_BYTES),
+    _sizing("pairs_users", "rp", "uf", "user_id", _USER_ROW_BYTES),
+])
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "read_ratings": READ_RATINGS_SQL,
@@ -386,4 +411,5 @@ REFERENCE_SQL = {
     "stream_checkin_totals": CHECKIN_TOTALS_BY_BUSINESS_SQL,
     "upsert_business_profiles": BUSINESS_PROFILE_SQL,
     "profile_rating_gap": PROFILE_RATING_GAP_SQL,
+    "join_sizing_report": JOIN_SIZING_REPORT_SQL,
 }
