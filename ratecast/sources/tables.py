@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecast.functions import columns as C
 from ratecast.schemas import TABLE_SCHEMAS
@@ -129,12 +130,18 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_profiles_json(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A JSON-lines profile export read with the declared schema of ``name``.
+    """A JSON-lines profile export read with the declared fields of ``name``.
 
-    Attributes arrive as nested JSON objects in these exports; they are kept
-    as JSON text so that ``read_business_profiles`` parses them the same way
-    as stored tables.  Malformed lines fail the read.
+    Top-level numbers are read as text, so quoted numbers (``"3.0"``) load as
+    well as bare ones; the typed readers cast them and fail on bad values.
+    Attributes arrive as nested JSON objects in these exports and are kept as
+    JSON text, so ``read_business_profiles`` parses them the same way as
+    stored tables.  Malformed lines fail the read.
     """
-    schema = TABLE_SCHEMAS[name]
-    return (spark.read.schema(schema).option("mode", "FAILFAST")
-            .option("primitivesAsString", "false").json(path))
+    numeric = (T.LongType, T.IntegerType, T.DoubleType)
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, numeric) else f.dataType)
+        for f in TABLE_SCHEMAS[name].fields])
+    raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if isinstance(f.dataType, numeric)
+                        else F.col(f.name) for f in TABLE_SCHEMAS[name].fields])

@@ -135,3 +135,17 @@ def test_feature_plan_stays_in_jvm(spark):
     raw = spark.createDataFrame(BUSINESSES, SCHEMA)
     text = plan_text(X.business_features(S.read_business_profiles(raw)))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_attributes_parse_round_trip(spark):
+    import json
+
+    from datasets import data_folder
+    from pyspark.sql import functions as F
+    raw = S.load_table(spark, data_folder("odd"), "businesses")
+    typed = S.read_business_profiles(raw)
+    got = {r.business_id: r.j for r in typed.select("business_id", F.to_json("attributes").alias("j")).collect()}
+    for r in raw.select("business_id", "attributes").collect():
+        want = None if r.attributes is None else json.loads(r.attributes)
+        have = None if got[r.business_id] is None else json.loads(got[r.business_id])
+        assert have == want, r.business_id

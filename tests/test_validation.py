@@ -80,3 +80,16 @@ def test_repeated_checkins_double_rows(spark):
                                  spark.createDataFrame([], "photo_id string, business_id string"))
     matrix = X.training_matrix(S.read_ratings(r), X.user_features(S.read_user_profiles(u)), profile)
     assert sorted(x.num_checkin for x in matrix.collect()) == [1, 2]
+
+
+def test_profile_exports_accept_quoted_numbers(spark, scratch_dir):
+    # Invented JSON-lines profiles; the second user writes its average as text.
+    lines = ['{"user_id":"u1","average_stars":4.0,"review_count":10,"useful":5,"fans":1,'
+             '"funny":2,"cool":3,"member_since":"2019-12-31"}',
+             '{"user_id":"u2","average_stars":"3.0","review_count":20,"useful":0,"fans":0,'
+             '"funny":0,"cool":0,"member_since":"2019-1-1"}']
+    path = f"{scratch_dir}/users.json"
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    users = S.read_user_profiles(S.read_profiles_json(spark, path, "users")).collect()
+    assert sorted((u.user_id, u.average_stars, u.review_count) for u in users) == [
+        ("u1", 4.0, 10), ("u2", 3.0, 20)]
