@@ -76,3 +76,13 @@ def test_hot_keys_split_off_and_joined_by_broadcast(spark):
             sorted(map(tuple, plain.collect()), key=str)
         text = plan_text(split)
         assert "BroadcastHashJoin" in text and ("SortMergeJoin" in text or "ShuffledHashJoin" in text)
+
+
+def test_hot_business_found_by_the_default_sample(spark):
+    i = RatingInputs(spark, data_folder("sf0.01"))
+    top = i.ratings.groupBy("business_id").count().orderBy(F.desc("count")).first()
+    assert top["count"] >= 0.05 * i.ratings.count()
+    keys = joins.hot_keys(i.ratings, "business_id")
+    assert top["business_id"] in keys and len(keys) <= 1 / joins.HOT_SHARE
+    split = joins.split_hot_join(i.ratings, i.profile, "business_id", "inner", keys)
+    assert split.count() == i.ratings.join(i.profile, "business_id").count()
