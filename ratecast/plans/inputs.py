@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import features as X
-from ratecast.session import DEFAULT_AS_OF, configure_session
+from ratecast.session import DEFAULT_AS_OF, checkpoint_dir, configure_session
 from ratecast.sources import tables as S
 
 
@@ -54,6 +54,19 @@ class RatingInputs:
     def photos(self) -> DataFrame:
         return S.read_photos(self.raw("photos"))
 
+    def materialise_entities(self) -> RatingInputs:
+        """Compute user features and business profiles once, as reliable checkpoints.
+
+        Jobs join both entity tables several times (training and scoring
+        matrices, each after a size check); storing them once avoids parsing
+        every attribute object again for each use and cuts their lineage.
+        Call before the matrices are first used.
+        """
+        checkpoint_dir(self.spark)
+        self.__dict__["user_features"] = self.user_features.checkpoint(eager=True)
+        self.__dict__["profile"] = self.profile.checkpoint(eager=True)
+        return self
+
     # feature frames
     @cached_property
     def user_features(self) -> DataFrame:

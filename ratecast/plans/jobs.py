@@ -42,8 +42,11 @@ def input_signature(inputs: RatingInputs) -> list:
 
 
 def validate(inputs: RatingInputs) -> None:
+    """Fail on refused input rows, then store the entity tables the job reuses."""
     require_valid_inputs(inputs.raw("ratings"), inputs.raw("users"),
                          inputs.raw("businesses"), inputs.raw("checkins"))
+    if "training_matrix" not in inputs.__dict__ and "scoring_matrix" not in inputs.__dict__:
+        inputs.materialise_entities()
 
 
 def train(inputs: RatingInputs, params: M.BoostParams = M.FINAL,
