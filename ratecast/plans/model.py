@@ -257,16 +257,18 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
     ``n`` trees: one fit serves every tree count.  Per tree count, early
     stopping picks the round after which ``patience`` rounds bring no gain on
     ``validation``, and the fold's score is the held-out MSE at that round.
-    The smallest tree count is fitted first; only when boosting has not
-    halted within it is the largest ensemble grown.  Fits run concurrently as
-    independent Spark jobs, ``parallelism`` at a time; each concurrent fit
-    caches its own binned copy of two thirds of the matrix, which bounds
-    ``parallelism`` on very large inputs.
+    The smallest tree count is fitted first on the first fold; only when
+    boosting has not halted within it is the largest ensemble grown, and then
+    directly for the remaining folds of that setting (either way the scores
+    are exact).  Settings run concurrently as independent Spark jobs,
+    ``parallelism`` at a time; each concurrent fit caches its own binned copy
+    of two thirds of the matrix, which bounds ``parallelism`` on very large
+    inputs.
     """
     spark = matrix.sparkSession
     folded = spread_and_checkpoint(matrix.withColumn("_fold", fold_column(n_folds)))
     low, top = min(trees), max(trees)
-    jobs = [(d, r, k) for d in depths for r in rates for k in range(n_folds)]
+    jobs = [(d, r) for d in depths for r in rates]
 
     def fit_curves(depth: float, rate: float, k: int, n_trees: int):
         params = replace(base, n_trees=n_trees, max_depth=depth, learning_rate=rate)
@@ -274,17 +276,31 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
         return (loss_curve(model, validation),
                 loss_curve(model, folded.filter(F.col("_fold") == k)))
 
-    def run(job):
-        depth, rate, k = job
-        val, held = fit_curves(depth, rate, k, low)
-        stop = stop_round(val, patience)
-        if stop + patience <= low:
-            # Boosting halted within the smallest ensemble, so every larger
-            # tree count of the grid halts at the same round.
-            return [(n, depth, rate, held[stop - 1]) for n in trees]
-        if top > low:
+    def scores_from(val, held) -> list[tuple]:
+        return [(n, held[stop_round(val[:n], patience) - 1]) for n in trees]
+
+    def run(combo):
+        depth, rate = combo
+        out = []
+        small_first = True
+        for k in range(n_folds):
+            if small_first:
+                val, held = fit_curves(depth, rate, k, low)
+                stop = stop_round(val, patience)
+                if stop + patience <= low:
+                    # Boosting halted within the smallest ensemble, so every
+                    # larger tree count of the grid halts at the same round.
+                    out += [(n, depth, rate, held[stop - 1]) for n in trees]
+                    continue
+                # Folds of one setting behave alike: the others go straight
+                # to the largest ensemble.
+                small_first = False
+                if top == low:
+                    out += [(n, depth, rate, m) for n, m in scores_from(val, held)]
+                    continue
             val, held = fit_curves(depth, rate, k, top)
-        return [(n, depth, rate, held[stop_round(val[:n], patience) - 1]) for n in trees]
+            out += [(n, depth, rate, m) for n, m in scores_from(val, held)]
+        return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = [row for rows in pool.map(run, jobs) for row in rows]
