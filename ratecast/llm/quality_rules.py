@@ -234,8 +234,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     name = "stats_"
     while name in docs.columns:
         name += "_"
-    measured = text_statistics(docs, into=name)
-    examples = stored(text_statistics(docs.select("doc_id", "text")).select("doc_id", "stats"), "text-statistics")
-    rules = learn_from_documents(examples, labels)
+    # Stored with the texts: the rules then read plain numbers, and texts are measured once.
+    measured = stored(text_statistics(docs, into=name), "text-statistics")
+    rules = learn_from_documents(measured, labels, name)
     flag = f"kept{name}"
     return verdict(measured, rules, name, flag).where(F.col(flag)).select(*[F.col(f"`{c}`") for c in docs.columns])
