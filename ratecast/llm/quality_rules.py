@@ -138,7 +138,8 @@ def _best_cut(counts: dict[str, list[tuple[int, int, int]]], min_rows: int) -> t
     for name, bins in sorted(counts.items()):
         good_all = sum(g for _, _, g in bins)
         bad = good = 0
-        for cut, b, g in bins[:-1]:
+        for (here, b, g), (following, _, _) in zip(bins, bins[1:]):
+            cut = (here + following - 1) // 2  # bins without rows are split between both sides
             bad, good = bad + b, good + g
             for at_most, x, y in ((True, bad, good), (False, bad_all - bad, good_all - good)):
                 if x >= min_rows:
@@ -149,20 +150,25 @@ def _best_cut(counts: dict[str, list[tuple[int, int, int]]], min_rows: int) -> t
     return best
 
 
+def _between(quantiles: list[float]) -> list[float]:
+    """The lowest quantile and the middles between neighbours: unseen rows beside a seen one fall on its side."""
+    return [quantiles[0], *((a + b) / 2 for a, b in zip(quantiles, quantiles[1:]))]
+
+
 def learn_decision_list(labelled: DataFrame, names: list[str], good: str, *, max_rules: int = 8,
                         max_conditions: int = 3, min_precision: float = 0.9, min_rows: int = 5,
                         bins: int = 64) -> DecisionList:
     """Learn ordered reject rules from all rows of ``labelled``.
 
     ``names`` are numeric feature columns and ``good`` is a 0/1 column (1: keep;
-    rows with null there are left out).  Thresholds come from ``bins`` quantiles
+    rows with null there are left out).  Thresholds lie between ``bins`` quantiles
     of each feature.  Rules grow on two thirds of the rows; on the last third,
     trailing conditions that do not raise precision are pruned, and a rule below
     ``min_precision`` there ends the search.
     """
     rows = labelled.where(F.col(good).isNotNull())
     shares = [i / bins for i in range(1, bins)]
-    cuts = {n: sorted(set(q)) for n, q in zip(names, rows.approxQuantile(names, shares, 0.002)) if q}
+    cuts = {n: _between(sorted(set(q))) for n, q in zip(names, rows.approxQuantile(names, shares, 0.002)) if q}
     if not cuts:
         return DecisionList()
     binned = stored(rows.select(

@@ -61,7 +61,8 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, *, min_sentences: int = 5
     """Fit by gradient ascent on the documents' noisy-or likelihood.
 
     ``sparse`` shrinks weights to zero where the evidence is thin, so that the
-    model keeps few words and says nothing about the rest.
+    model keeps few words and says nothing about the rest.  Weights are never
+    negative: no word makes up for an insult beside it.
     """
     if len(set(toxic.tolist())) < 2:
         return SentenceModel({}, 0.0)
@@ -95,7 +96,7 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, *, min_sentences: int = 5
         rate = 0.2 / (np.sqrt(second / (1 - 0.99**step)) + 1e-5)
         move = rate * first / (1 - 0.9**step)
         weights, bias = weights + move[:-1], bias + move[-1]
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate[:-1] * sparse, 0)
+        weights = np.maximum(weights - rate[:-1] * sparse, 0)
     kept = np.flatnonzero(weights > 0.05)
     return SentenceModel({words[i]: float(weights[i]) for i in kept}, float(bias))
 
