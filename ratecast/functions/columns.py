@@ -22,7 +22,7 @@ NUMBER_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\s*$
 # Text of a whole number, as the price tier may be written.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # Sign-up dates: four-digit year, one- or two-digit month and day.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Marker that identifies a header line of a concatenated export.
 HEADER_MARKER = "business_id"
 
@@ -84,9 +84,7 @@ def checked_number(text: Column | str, name: str) -> Column:
 def is_valid_date_text(text: Column | str) -> Column:
     """True for year-month-day text naming a real calendar date."""
     t = _col(text)
-    y = F.regexp_extract(t, DATE_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, DATE_PATTERN, 2).cast("int")
-    d = F.regexp_extract(t, DATE_PATTERN, 3).cast("int")
+    y, m, d = (F.regexp_extract(t, DATE_PATTERN, k).try_cast("int") for k in (1, 2, 3))
     month_ok = m.between(1, 12)
     first = F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
     day_ok = d.between(F.lit(1), F.dayofmonth(F.last_day(first)))
@@ -96,9 +94,7 @@ def is_valid_date_text(text: Column | str) -> Column:
 def try_date(text: Column | str) -> Column:
     """The date named by year-month-day text (padded or not), else null."""
     t = _col(text)
-    y = F.regexp_extract(t, DATE_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, DATE_PATTERN, 2).cast("int")
-    d = F.regexp_extract(t, DATE_PATTERN, 3).cast("int")
+    y, m, d = (F.regexp_extract(t, DATE_PATTERN, k).try_cast("int") for k in (1, 2, 3))
     return F.when(is_valid_date_text(t), F.make_date(y, m, d))
 
 
@@ -157,12 +153,13 @@ def _integer_kind(v: Column) -> Column:
 
 
 def is_valid_price(attrs: Column | str) -> Column:
-    """False only when the price tier is present, not null and not a whole number."""
+    """False only when the price tier is present, not null and not a whole number in int range."""
     v = attribute(attrs, PRICE_KEY)
     text = F.try_variant_get(v, "$", "string")
     absent = v.isNull() | F.is_variant_null(v)
     as_text = (F.schema_of_variant(v) == "STRING") & text.rlike(INTEGER_PATTERN)
-    return F.coalesce(absent | _integer_kind(v) | as_text, F.lit(False))
+    in_range = F.trim(text).try_cast("int").isNotNull()
+    return F.coalesce(absent | ((_integer_kind(v) | as_text) & in_range), F.lit(False))
 
 
 def price_tier(attrs: Column | str) -> Column:

@@ -46,7 +46,9 @@ class ProfileStore:
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def applied(self) -> list[int]:
@@ -60,7 +62,9 @@ class ProfileStore:
             return None
         try:
             raw = self.spark.read.parquet(f"{self.folder}/raw/{table}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no rows in it
+                raise
             return None
         return raw.join(commits, ["batch_id", "attempt"], "left_semi")
 
@@ -69,7 +73,7 @@ class ProfileStore:
         log = self.commits()
         if log is None:
             return None
-        last = log.orderBy(F.col("batch_id").desc()).first()
+        last = log.orderBy(F.col("place").desc()).first()
         return self.spark.read.parquet(
             f"{self.folder}/profile/batch_id={last['batch_id']}/attempt={last['attempt']}")
 
@@ -81,7 +85,8 @@ class ProfileStore:
         ``checkins`` and ``photos`` are typed as ``read_checkins`` and
         ``read_photos`` return them.
         """
-        if batch_id in self.applied():
+        applied = self.applied()
+        if batch_id in applied:
             return self.current()
         attempt = uuid.uuid4().hex
         tagged = {"businesses": businesses, "checkins": checkins, "photos": photos}
@@ -112,6 +117,7 @@ class ProfileStore:
         snapshot = recomputed if kept is None else kept.unionByName(recomputed)
         path = f"{self.folder}/profile/batch_id={batch_id}/attempt={attempt}"
         snapshot.write.parquet(path)
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string") \
+        # Batches may come out of order: the latest commit holds them all, not the highest id.
+        self.spark.createDataFrame([(batch_id, attempt, len(applied))], "batch_id bigint, attempt string, place bigint") \
             .write.mode("append").parquet(self.log_path)
         return self.spark.read.parquet(path)

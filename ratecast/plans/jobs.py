@@ -118,7 +118,7 @@ def feature_tables_job(inputs: RatingInputs, out_folder: str) -> DataFrame:
         "user_features": inputs.user_features,
         "business_profile": inputs.profile,
         "training_matrix": inputs.training_matrix,
-        "scoring_matrix": inputs.scoring_matrix,
+        "scoring_matrix_drop": inputs.scoring_matrix,
     }
     for name, df in tables.items():
         sinks.write_table(df, f"{out}/{name}")

@@ -45,3 +45,13 @@ def test_changed_business_row_replaces_the_old_one(spark, scratch_dir):
     rows = store.current().collect()
     assert len(rows) == 1
     assert (rows[0].stars_biz, rows[0].num_reviews_biz, rows[0].is_open, rows[0].num_photos) == (4.5, 6, 0, 2)
+
+
+def test_late_batches_stay(spark, scratch_dir):
+    store = ProfileStore(spark, f"{scratch_dir}/late")
+    schema = "business_id string, stars double, review_count bigint, is_open bigint, attributes string, categories string"
+    checkins = spark.createDataFrame([], "business_id string, time map<string,bigint>")
+    photos = spark.createDataFrame([], "photo_id string, business_id string")
+    for batch, name in ((5, "b5"), (3, "b3")):
+        store.apply(batch, spark.createDataFrame([(name, 3.0, 5, 1, None, "Bars")], schema), checkins, photos)
+    assert {r.business_id for r in store.current().collect()} == {"b3", "b5"}
