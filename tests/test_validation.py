@@ -36,7 +36,7 @@ CASES = [
     ("ratings", [("user_id", "business_id", "stars"), ("u1", "b1", "four")], "stars_not_number"),
     ("users", [("u1", 3, "2019-01-01 10:00", 0, 0, 0, 0, 4.0)], "bad_date"),
     ("users", [("u1", 3, "2019-02-30", 0, 0, 0, 0, 4.0)], "bad_date"),
-    ("users", [("u1", 3, "2019-02-03\\n", 0, 0, 0, 0, 4.0)], "bad_date"),
+    ("users", [("u1", 3, "2019-02-03\n", 0, 0, 0, 0, 4.0)], "bad_date"),
     ("users", [("u1", 3, "2019-1-1", 0, 0, 0, None, 4.0)], "missing_field"),
     ("businesses", [("b1", 4.0, 3, 1, '{"RestaurantsPriceRange2":"None"}', "Bars")], "bad_price"),
     ("businesses", [("b1", 4.0, 3, 1, '{"RestaurantsPriceRange2":2.5}', "Bars")], "bad_price"),
