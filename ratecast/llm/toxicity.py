@@ -13,12 +13,13 @@ both kinds the model scores everything 0.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,20 +67,33 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, *, min_sentences: int = 5
     """
     if len(set(toxic.tolist())) < 2:
         return SentenceModel({}, 0.0)
-    bags = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(t)] for t in texts]
+    # Words are numbered as they come: plain arrays hold the sample in little more room than its text.
+    number: dict[str, int] = {}
+    every, sizes, owner, fresh, known = array("i"), array("i"), array("i"), array("b"), set()
+    for d, text in enumerate(texts):
+        for s in SENTENCE.findall(text):
+            own = array("i", sorted({number.setdefault(w, len(number)) for w in WORD.findall(s.lower())}))
+            if own:
+                mark = xxhash.xxh64_intdigest(own.tobytes())
+                fresh.append(mark not in known)
+                known.add(mark)
+                every += own
+                sizes.append(len(own))
+                owner.append(d)
+    if not every:
+        return SentenceModel({}, 0.0)
+    every, sizes = np.array(every, dtype=np.int32), np.array(sizes, dtype=np.int32)
     # Copies of a text are no further evidence: a word counts once per different sentence.
-    seen = Counter(w for s in {frozenset(s) for bag in bags for s in bag} for w in s)
-    words = [w for w, n in seen.most_common(vocabulary) if n >= min_sentences]
-    place = {w: i for i, w in enumerate(words)}
-    doc, sentence, word, n = [], [], [], 0
-    for d, bag in enumerate(bags):
-        for s in bag:
-            if own := [place[w] for w in s if w in place]:
-                doc.append(d)
-                sentence += [n] * len(own)
-                word += own
-                n += 1
-    doc, sentence, word = (np.array(x, dtype=np.int64) for x in (doc, sentence, word))
+    seen = np.bincount(every[np.repeat(np.array(fresh, dtype=bool), sizes)], minlength=len(number))
+    chosen = np.argsort(-seen, kind="stable")[:vocabulary]
+    chosen = chosen[seen[chosen] >= min_sentences]
+    place = np.full(len(number), -1, dtype=np.int32)
+    place[chosen] = np.arange(len(chosen))
+    names = list(number)
+    words = [names[i] for i in chosen.tolist()]
+    word = place[every]
+    used, sentence = np.unique(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[word >= 0], return_inverse=True)
+    word, doc, n = word[word >= 0], np.array(owner, dtype=np.int32)[used], len(used)
     if not n:
         return SentenceModel({}, 0.0)
     y = toxic.astype(float)
