@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,12 @@ import numpy as np
 # Characters with the Unicode property White_Space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PROBES = ("It's a  test,\n\n and   more　 words: café! 12 34x  ", " \n a\tb ", "", "\n\n\n", "don't  'll x's' ¿qué? é ...")
-REMEMBERED = 400_000  # pieces kept per worker; the memory is emptied beyond that
+REMEMBERED = 1_200_000  # pieces kept per worker, about 250 MB; the memory is emptied beyond that
+
+
+def packed(ids: list[int]) -> bytes:
+    """``ids`` as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -45,26 +51,26 @@ class TextEncoder:
         if len(self.memory) + len(pieces) > REMEMBERED:
             self.memory.clear()
         split = {} if self.spans else {p: m.groups() for p in pieces if (m := self.mark(p))}
-        parts = ({p for p in pieces if p not in split} | {x for pair in split.values() for x in pair}) - self.memory.keys()
+        parts = ({p for p in pieces if p not in split} | {x for pair in split.values() for x in pair}).difference(self.memory)
         parts_list = list(parts)
         if self.spans:
             for piece, e in zip(parts_list, self.tokenizer.encode_batch(parts_list, add_special_tokens=False)):
-                self.memory[piece] = (np.array(e.ids, "<u4").tobytes(), np.array(e.offsets, "<u4").tobytes())
+                self.memory[piece] = (packed(e.ids), np.array(e.offsets, "<u4").tobytes())
             return
         for piece, e in zip(parts_list, self.tokenizer.encode_batch_fast(parts_list, add_special_tokens=False)):
-            self.memory[piece] = np.array(e.ids, "<u4").tobytes()
+            self.memory[piece] = packed(e.ids)
         for piece, (word, mark) in split.items():
             self.memory[piece] = self.memory[word] + self.memory[mark]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out = []
-        for i in range(0, len(texts), 64):
-            cut = [self.cut(t) for t in texts[i:i + 64]]
+        for i in range(0, len(texts), 256):
+            cut = [self.cut(t) for t in texts[i:i + 256]]
             known = set().union(*cut)
-            if new := known - self.memory.keys():
+            if new := known.difference(self.memory):
                 self._learn(new)
-                if missing := known - self.memory.keys():  # the memory was emptied
+                if missing := known.difference(self.memory):  # the memory was emptied
                     self._learn(missing)
             if self.spans:
                 out += [b"".join(self.memory[p][0] for p in pieces) for pieces in cut]
@@ -75,9 +81,9 @@ class TextEncoder:
     def token_spans(self, text: str) -> np.ndarray:
         """Start and end of each token of ``text``, in code points, end exclusive."""
         pieces = self.cut(text)
-        if new := set(pieces) - self.memory.keys():
+        if new := set(pieces).difference(self.memory):
             self._learn(new)
-            if missing := set(pieces) - self.memory.keys():
+            if missing := set(pieces).difference(self.memory):
                 self._learn(missing)
         found = [self.memory[p][1] for p in pieces]
         starts = np.cumsum([0, *map(len, pieces)])[:-1]
