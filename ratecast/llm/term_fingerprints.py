@@ -53,11 +53,14 @@ def fingerprint(text: str, lexicon: dict[str, int]) -> str:
     terms = sorted(lexicon.keys() & found) or sorted(found)
     hashes = np.array([lexicon.get(t) or term_hash(t) for t in terms], dtype=np.uint64)
     # Multiplying by an odd number reshuffles the high bits: one random order per subset.
-    mixed = (hashes[:, None] * ODD[None, :]) >> np.uint64(40)
+    mixed = (ODD[:, None] * hashes[None, :]) >> np.uint64(40)
     first = int(np.log2(len(terms))) + 1 if terms else 1
+    subset, term = np.nonzero(mixed < np.uint64(max(1, (1 << 24) >> first)))  # by subset, terms sorted
     out = []
     for level in range(first, first + LEVELS):
-        subset, term = np.nonzero((mixed < np.uint64(max(1, (1 << 24) >> level))).T)  # by subset, terms sorted
+        if level > first:  # subsets of a level lie within those of the one before
+            inside = mixed[subset, term] < np.uint64(max(1, (1 << 24) >> level))
+            subset, term = subset[inside], term[inside]
         parts, held = ["."] * SUBSETS, np.unique(subset, return_index=True)
         data, ends = hashes[term].tobytes(), [*held[1][1:].tolist(), len(term)]
         for k, start, end in zip(held[0].tolist(), held[1].tolist(), ends):
