@@ -6,9 +6,13 @@ returns one result; ``folder`` holds one Parquet table per name.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ratecast.llm import examples, packing, personal_data, quality_model, quality_rules, simhash_dedup
 from ratecast.llm import source_mixing, term_fingerprints, token_attribution, token_records, toxicity
@@ -78,10 +82,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """Checksum of each list of token ids as little-endian 32-bit integers."""
+    values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document and its place in a sequence of 1024 tokens."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packed.drop("row")
+    return packed.select("doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Best-fit packing of tokenized documents into sequences, with certified counts.
 
-Documents are tokenized where they lie; only lengths travel.  Groups of documents
-are packed by best-fit decreasing.  Dual feasible functions give each group a
+Documents are tokenized where they lie and their token ids are stored; packing
+itself moves only lengths.  Groups of documents are packed by best-fit decreasing.  Dual feasible functions give each group a
 lower bound on its number of sequences: a group that meets it is proven optimal.
 Groups with a gap exchange the documents of their sequences that are not full,
 and optimal ones pass on their emptiest sequence, as it is where rounding up costs
@@ -14,42 +14,45 @@ packed, repeated ones too; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.storage import stored
 from ratecast.llm.tokens import encoder
 
-PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "row long, doc_id long, piece int, start long, length long, ids array<int>"
 PLACED = "row long, length long, sequence_id long, offset long, again boolean"
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataFrame:
     """Pieces of at most ``room`` tokens; of a longer document the first piece takes the remainder."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for rows in batches:
-            out = []
-            texts = rows["text"].fillna("").tolist()
-            names = list(zip(rows["row"], rows["doc_id"].astype("Int64")))
-            for i in range(0, len(texts), 256):
-                for (row, doc), ids in zip(names[i:i + 256], encode.ids(texts[i:i + 256])):
-                    ids += end
-                    total = len(ids) // 4
+            for i in range(0, rows.num_rows, 256):
+                some, out = rows.slice(i, 256).to_pydict(), []
+                texts = encode.ids([t or "" for t in some["text"]])
+                for row, doc, ids in zip(some["row"], some["doc_id"], texts):
+                    total = len(ids) // 4 + 1
                     begin, stop, piece = 0, (total - 1) % room + 1, 0
                     while begin < total:
-                        out.append((row, doc, piece, begin, stop - begin, zlib.crc32(ids[4 * begin:4 * stop])))
+                        out.append((row, doc, piece, begin, stop - begin))
                         begin, stop, piece = stop, stop + room, piece + 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+                # Pieces follow each other in the joined ids as they do in ``out``.
+                ids = np.frombuffer(b"".join(x + end for x in texts), "<i4")
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+                bounds = np.cumsum([0, *(x[4] for x in out)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(bounds, ids))
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "piece", "start", "length", "ids"])
 
     named = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return named.mapInPandas(run, PIECES)
+    return named.mapInArrow(run, PIECES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -139,8 +142,9 @@ def pack_lengths(items: DataFrame, room: int, group_rows: int = 50_000, rounds:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 1024) -> DataFrame:
-    """Every piece with its sequence: doc_id, piece, start, length, ids_crc32, sequence_id, offset, row.
+    """Every piece with its sequence: doc_id, piece, start, length, ids, sequence_id, offset, row.
 
+    ``ids`` holds the piece's token ids, which lie in the sequence from ``offset`` on.
     ``row`` tells repeated rows apart.  Full pieces have a sequence each.
     """
     pieces = stored(tokenized_pieces(docs, tokenizer, end_id, room), "pieces")
@@ -148,5 +152,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 102
     full = pieces.where(F.col("length") == room).withColumns(
         {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     placed = pack_lengths(short.select("row", "length"), room)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "row"]
+    columns = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "row"]
     return short.join(placed, "row").select(columns).unionByName(full.select(columns))

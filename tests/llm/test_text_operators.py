@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ratecast.llm import packing, personal_data, quality_model, quality_rules, simhash_dedup
+from ratecast.llm import on_tables, packing, personal_data, quality_model, quality_rules, simhash_dedup
 from ratecast.llm import source_mixing, term_fingerprints, token_attribution, token_records, toxicity
 from ratecast.llm.components import connected_components
 from ratecast.llm.tokens import tokenizer_file
@@ -181,14 +181,14 @@ def test_packing_places_every_token_once(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     plain, found, sequences = Tokenizer.from_file(path), Counter(), {}
     for r in packing.pack_documents(docs, path, 2).collect():
-        found[r.doc_id, r.start, r.length, r.ids_crc32] += 1
+        found[r.doc_id, r.start, r.length, tuple(r.ids)] += 1
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     expected = Counter()
     for r in docs.collect():
         ids, start = plain.encode(r.text or "", add_special_tokens=False).ids + [2], 0
         while start < len(ids):
             stop = start + ((len(ids) - start - 1) % 1024 + 1 if start == 0 else 1024)
-            expected[r.doc_id, start, stop - start, zlib.crc32(np.array(ids[start:stop], "<u4").tobytes())] += 1
+            expected[r.doc_id, start, stop - start, tuple(ids[start:stop])] += 1
             start = stop
     assert found == expected
     for places in sequences.values():
@@ -200,6 +200,15 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path, 2).count() == 0
 
 
+@needs_tokenizer
+def test_packed_sequences_report_checksums_of_the_ids(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2).collect()
+    expected = Counter((r.doc_id, r.piece, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in packed)
+    found = on_tables.packed_sequences(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.piece, r.ids_crc32) for r in found) == expected
+
+
 @needs_tokenizer
 def test_token_records_round_trip(docs, empty, tmp_path):
     from tokenizers import Tokenizer
