@@ -5,15 +5,15 @@ texts.  Each value found is a protected entity.  Words that stand near an entity
 are then measured over the whole corpus: the pointwise mutual information of
 word and entity, divided by the entity's information content, says how much of
 the entity the word gives away (1: it names the entity; 0: nothing).  Words
-above one threshold are generalised, above a higher one removed, in every
-document where they stand near that entity.
+above one threshold are generalised, above a higher one removed, wherever they
+stand in any document: the word alone already points to the entity.
 
 A word counts only if its evidence is independent: it must be seen near the
 entity in several different surroundings, so copies of one text prove nothing.
 
 Everything is built from DataFrame functions.  Defined results: a null text is
 read as empty and has no spans; repeated rows give repeated results; documents
-without ``doc_id`` get pattern spans but no word spans.
+without ``doc_id`` give no evidence, but words are hidden in them as in all others.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<kind:string,start:long,end:long,value:string>>"
 WORD = r"[\p{L}\p{N}]+"
 TERM = "term"
+BROADCAST_TERMS = 500_000  # about 30 MB of short words
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ class Disclosure:
     remove_at: float = 0.95
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text; rows that share both have the same words to hide."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -101,9 +107,9 @@ def pattern_spans(text: Column) -> Column:
 
 
 def find_patterns(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """doc_id, spans, and near: per span its entity and the words on either side."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", "text", pattern_spans(F.col("text")).alias("spans"))
+    """doc_id, key, spans, and near: per span its entity and the words on either side."""
+    rows = docs.select("doc_id", _row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select("doc_id", "key", "text", pattern_spans(F.col("text")).alias("spans"))
     w = disclosure.window
 
     def around(s: Column) -> Column:
@@ -117,30 +123,31 @@ def find_patterns(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
         plain = F.when(s["kind"] == "email", F.lower(s["value"])).when(s["kind"] == "ip", s["value"]).otherwise(_digits(s["value"]))
         return F.struct(F.xxhash64(s["kind"], plain).alias("entity"), sides.alias("sides"))
 
-    return rows.select("doc_id", "spans", F.transform("spans", around).alias("near"))
+    return rows.select("doc_id", "key", "spans", F.transform("spans", around).alias("near"))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """doc_id, term, remove: words to hide in each document, by corpus co-occurrence.
+    """term, remove: words to hide in all documents, by corpus co-occurrence.
 
     ``found`` is the stored result of ``find_patterns``.  Only words with enough
     independent evidence are counted over the corpus, so the pass over all words
     is joined with a short list; it is broadcast only below a checked row count.
+    A word that reveals several entities is treated by its strongest rating.
     """
-    seen = found.where(F.col("doc_id").isNotNull() & (F.size("near") > 0)).select("doc_id", F.explode("near").alias("n"))
-    seen = seen.select("doc_id", "n.entity", F.explode("n.sides").alias("side"))
+    seen = found.where(F.col("doc_id").isNotNull() & (F.size("near") > 0)).select(F.explode("near").alias("n"))
+    seen = seen.select("n.entity", F.explode("n.sides").alias("side"))
     neighbours = F.transform("side", lambda t, i: F.struct(t.alias("term"), F.xxhash64(
         F.get("side", i - 1), F.lit("|"), F.get("side", i + 1)).alias("place")))
-    seen = stored(seen.select("doc_id", "entity", F.explode(neighbours).alias("x")).select("doc_id", "entity", "x.*"), "near-entities")
+    seen = seen.select("entity", F.explode(neighbours).alias("x")).select("entity", "x.*")
     together = seen.groupBy("entity", "term", "place").count().groupBy("entity", "term").agg(
         F.sum("count").alias("both"), F.count("*").alias("places"))
     likely = stored(together.where(F.col("places") >= disclosure.min_surroundings).drop("places"), "likely-terms")
     few = likely.count()
     if few == 0:
-        return seen.where(F.lit(False)).select("doc_id", "term", F.lit(True).alias("remove"))
+        return likely.select("term", F.lit(True).alias("remove"))
     terms = likely.select("term").distinct()
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-    if few <= 500_000:  # about 30 MB of short words
+    words = docs.select(F.explode(_words()).alias("term"))
+    if few <= BROADCAST_TERMS:
         uses = words.join(F.broadcast(terms), "term").groupBy("term").agg(F.count("*").alias("uses"))
     else:
         uses = words.groupBy("term").agg(F.count("*").alias("uses")).join(terms, "term")
@@ -151,7 +158,24 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: Disclosure =
     given = F.log(F.least(F.col("both") / F.col("uses"), F.lit(1.0)))
     rated = likely.join(uses, "term").join(entities, "entity").select("entity", "term", (1 + given / content).alias("shown"))
     rated = rated.where(F.col("shown") >= disclosure.generalise_at)
-    return seen.join(rated, ["entity", "term"]).groupBy("doc_id", "term").agg((F.max("shown") >= disclosure.remove_at).alias("remove"))
+    return rated.groupBy("term").agg((F.max("shown") >= disclosure.remove_at).alias("remove"))
+
+
+def _words() -> Column:
+    return F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+
+
+def hidden_words(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """key and ``hidden``, a map from each word to hide in that row to whether it is removed.
+
+    Rows without such words are left out.  ``terms`` is a result of ``revealing_terms``.
+    """
+    terms = stored(terms, "revealing-terms")
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    words = docs.select(_row_key().alias("key"), F.explode(F.array_distinct(_words())).alias("term"))
+    pairs = F.map_from_entries(F.collect_set(F.struct("term", "remove")))
+    return stored(words.join(terms, "term").groupBy("key").agg(pairs.alias("hidden")), "hidden-terms")
 
 
 def term_spans(text: Column, terms: Column) -> Column:
@@ -163,17 +187,11 @@ def term_spans(text: Column, terms: Column) -> Column:
 def personal_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Per document: doc_id, spans (by pattern) and terms (by disclosure)."""
     found = stored(find_patterns(docs, disclosure), "personal-patterns")
-    hidden = _by_document(revealing_terms(docs, found, disclosure))
-    placed = docs.select("doc_id", "text").join(hidden, "doc_id").select(
-        "doc_id", term_spans(F.col("text"), F.map_keys("hidden")).alias("terms"))
-    placed = placed.groupBy("doc_id").agg(F.first("terms").alias("terms"))
-    return found.join(placed, "doc_id", "left").select("doc_id", "spans", F.coalesce("terms", F.array().cast(SPAN)).alias("terms"))
-
-
-def _by_document(terms: DataFrame) -> DataFrame:
-    """doc_id and a map from each hidden word to whether it is removed; stored, as it is small."""
-    pairs = F.map_from_entries(F.collect_list(F.struct("term", "remove")))
-    return stored(terms.groupBy("doc_id").agg(pairs.alias("hidden")), "hidden-terms")
+    hidden = hidden_words(docs, revealing_terms(docs, found, disclosure))
+    placed = docs.select(_row_key().alias("key"), "text").join(hidden, "key").select(
+        "key", term_spans(F.col("text"), F.map_keys("hidden")).alias("terms"))
+    placed = placed.groupBy("key").agg(F.first("terms").alias("terms"))
+    return found.join(placed, "key", "left").select("doc_id", "spans", F.coalesce("terms", F.array().cast(SPAN)).alias("terms"))
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -185,9 +203,8 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """
     columns = docs.columns
     found = stored(find_patterns(docs, disclosure), "personal-patterns")
-    hidden = _by_document(revealing_terms(docs, found, disclosure)).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("d"))
-    rows = rows.join(hidden, F.col("d.doc_id") == F.col("id"), "left")
+    hidden = hidden_words(docs, revealing_terms(docs, found, disclosure))
+    rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("d"), _row_key().alias("key")).join(hidden, "key", "left")
     text = F.col("d.text")
     words = F.coalesce(F.map_keys("hidden"), F.array().cast("array<string>"))
     rows = rows.select("d", "hidden", F.concat(pattern_spans(F.coalesce(text, F.lit(""))), term_spans(text, words)).alias("spans"))

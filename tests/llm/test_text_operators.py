@@ -141,6 +141,18 @@ def test_words_that_name_an_entity_are_hidden(spark):
     assert all(clean[k] == t for k, t in rows if k >= 100)
 
 
+def test_revealing_words_are_hidden_far_from_their_entity_too(spark):
+    rows = [(k, f"{invented(k, 5)} Zorblatt {invented(k + 50, 3)} z@mail.example.org {invented(k + 90, 5)}") for k in range(12)]
+    rows += [(k, invented(k, 40)) for k in range(100, 300)]
+    alone = "Nobody but Zorblatt was there."
+    rows += [(400, alone), (None, alone), (401, f"zorblatt {invented(401, 60)} z@mail.example.org")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table).collect()}
+    assert len(clean) == len(rows) and not any("zorblatt" in t.lower() for t in clean.values())
+    spans = {r.doc_id: r.terms for r in personal_data.personal_spans(table).collect()}
+    assert [(s.start, s.end) for s in spans[400]] == [(s.start, s.end) for s in spans[None]] == [(11, 19)]
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rows = [(k, invented(k, 5 + k % 90), ["a", "b", None, "c"][min(k % 10, 3)]) for k in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
