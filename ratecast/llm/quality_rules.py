@@ -3,8 +3,8 @@
 ``text_statistics`` counts words, symbols, repeated lines and repeated word
 windows with built-in expressions only.  ``learn_decision_list`` grows and
 prunes conjunctions of thresholds on such statistics by sequential covering;
-every step is one aggregation over all labelled rows, and only counts per
-threshold reach the driver.  The result is an ordered list of readable rules
+every step uses all labelled rows.  Of many rows only counts per threshold reach
+the driver.  The result is an ordered list of readable rules
 that becomes one conditional column expression.
 
 Defined results: a null or blank text has no words, fails the base rule and is
@@ -14,8 +14,12 @@ classes the list is empty and the base rule alone decides.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ SPACES = r"[ \t-\r]+"
 HAS_WORD = r"[^ \t-\r]"
 SYMBOLS = r"[#*$%&|<>]"
 
+FINEST = 1e-4  # smallest share of the rows at hand that one test can cut off; the next test cuts on inside it
+PURE = 0.95  # share of rejects from which a test can stand alone
+
 # What the rules may test, as shares so that long and short texts compare.
 FEATURES = {
     "words": "CAST(n_words AS DOUBLE)",
@@ -121,97 +128,152 @@ def feature_columns(stats: str = "stats") -> list[Column]:
     return out
 
 
-def _counts(rows: DataFrame, names: list[str]) -> dict[str, list[tuple[int, int, int]]]:
-    """Per feature: (bin, rejected rows, kept rows), one aggregation over all rows."""
-    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("f"), F.col(f"bin_{n}").alias("b")) for n in names])).alias("c")
-    found = rows.select("bad", cells).groupBy("c.f", "c.b").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-    out: dict[str, list[tuple[int, int, int]]] = {n: [] for n in names}
-    for r in found.collect():
-        out[r["f"]].append((r["b"], r["bad"], r["n"] - r["bad"]))
-    return {n: sorted(v) for n, v in out.items()}
-
-
-def _best_cut(counts: dict[str, list[tuple[int, int, int]]], min_rows: int) -> tuple[float, str, bool, int] | None:
-    """The threshold with the best m-estimate of precision times covered rejects."""
-    best = None
-    bad_all = sum(b for _, b, _ in next(iter(counts.values())))
-    for name, bins in sorted(counts.items()):
-        good_all = sum(g for _, _, g in bins)
-        bad = good = 0
-        for (here, b, g), (following, _, _) in zip(bins, bins[1:]):
-            cut = (here + following - 1) // 2  # bins without rows are split between both sides
-            bad, good = bad + b, good + g
-            for at_most, x, y in ((True, bad, good), (False, bad_all - bad, good_all - good)):
-                if x >= min_rows:
-                    # Purity dominates, coverage decides between equally pure cuts.
-                    score = (x / (x + y + 2.0)) ** 4 * (x / max(bad_all, 1)) ** 0.5
-                    if best is None or score > best[0]:
-                        best = (score, name, at_most, cut)
-    return best
+@dataclass(frozen=True)
+class _Cut:
+    """A threshold test with the rows it covers among those a rule grows on and those held back."""
+
+    condition: Condition
+    score: float
+    bad: int
+    rows: int
+    held_bad: int
+    held_rows: int
+
+    @property
+    def held_precision(self) -> float:
+        return self.held_bad / (self.held_rows + 0.5)
+
+
+def _shares(bins: int) -> list[float]:
+    """Even steps of 1 / ``bins``, and in both tails steps that shrink by a fifth down to ``FINEST``."""
+    tail = [1 / bins]
+    while tail[-1] > FINEST:
+        tail.append(tail[-1] * 0.8)
+    return sorted({i / bins for i in range(1, bins)} | set(tail) | {1 - x for x in tail})
 
 
 def _between(quantiles: list[float]) -> list[float]:
     """The lowest quantile and the middles between neighbours: unseen rows beside a seen one fall on its side."""
-    return [quantiles[0], *((a + b) / 2 for a, b in zip(quantiles, quantiles[1:]))]
+    return sorted({quantiles[0], *((a + b) / 2 for a, b in zip(quantiles, quantiles[1:]))})
+
 
+def _counts(rows: DataFrame | pd.DataFrame, names: list[str], bins: int) -> dict[str, tuple[list[float], np.ndarray]]:
+    """Per feature its thresholds, by quantiles of just these rows, and the counts between them.
 
-def learn_decision_list(labelled: DataFrame, names: list[str], good: str, *, max_rules: int = 8,
-                        max_conditions: int = 3, min_precision: float = 0.9, min_rows: int = 5,
-                        bins: int = 64) -> DecisionList:
+    A line of counts has the rejects and all rows to grow on, then those held back.
+    """
+    if isinstance(rows, pd.DataFrame):
+        found = {}
+        marks = np.stack([rows["bad"] * ~rows["prune"], ~rows["prune"], rows["bad"] * rows["prune"], rows["prune"]], axis=1).astype(np.int64)
+        for name in names:
+            values = rows[name].to_numpy(float)
+            known = ~np.isnan(values)
+            if known.any():
+                cuts = _between(np.unique(np.quantile(values[known], _shares(bins), method="inverted_cdf")).tolist())
+                counts = np.zeros((len(cuts) + 1, 4), np.int64)
+                np.add.at(counts, np.searchsorted(cuts, values[known]), marks[known])
+                found[name] = cuts, counts
+        return found
+    quantiles = rows.approxQuantile(names, _shares(bins), FINEST / 4)
+    cuts = {n: _between(sorted(set(q))) for n, q in zip(names, quantiles) if q}
+    if not cuts:
+        return {}
+    # Buckets hold their lower edge; the next larger number makes a threshold belong to the bucket below.
+    edges = [[-math.inf, *(math.nextafter(c, math.inf) for c in q), math.inf] for q in cuts.values()]
+    bucketed = Bucketizer(splitsArray=edges, inputCols=list(cuts), outputCols=[f"bin_{n}" for n in cuts], handleInvalid="keep").transform(rows)
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("f"), F.col(f"bin_{n}").cast("int").alias("b")) for n in cuts])).alias("c")
+    held = F.col("prune").cast("int")
+    found = {n: (q, np.zeros((len(q) + 1, 4), np.int64)) for n, q in cuts.items()}
+    for name, b, *n in bucketed.select("bad", "prune", cells).groupBy("c.f", "c.b").agg(
+            F.sum(F.col("bad") * (1 - held)), F.sum(1 - held), F.sum(F.col("bad") * held), F.sum(held)).collect():
+        if b is not None and b < len(found[name][1]):  # rows without a value pass no test
+            found[name][1][b] = n
+    return found
+
+
+def _cuts(rows: DataFrame | pd.DataFrame, names: list[str], min_rows: int, bins: int) -> list[_Cut]:
+    """The best cuts of each feature and side, best first."""
+    out = []
+    for name, (thresholds, table) in _counts(rows, names, bins).items():
+        below = np.cumsum(table, axis=0)
+        bad_all = max(int(below[-1][0]), 1)
+        for at_most in (True, False):
+            side = []
+            for threshold, n in zip(thresholds, below if at_most else below[-1] - below):
+                bad, total, held_bad, held_rows = map(int, n)
+                if bad >= min_rows:
+                    # Purity dominates, coverage decides between equally pure cuts.
+                    score = (bad / (total + 2.0)) ** 4 * (bad / bad_all) ** 0.5
+                    side.append(_Cut(Condition(name, at_most, threshold), score, bad, total, held_bad, held_rows))
+            # A wide cut that must grow on can hide a smaller one that is pure already.
+            best = lambda some: max(some, key=lambda c: c.score, default=None)
+            out += {best(side), best(c for c in side if c.bad >= PURE * c.rows)} - {None}
+    return sorted(out, key=lambda c: (-c.score, c.condition.sql()))
+
+
+def _by_chance(cut: _Cut, share: float) -> float:
+    """Bound on the chance that a rule finds so many rejects where their share is ``share`` (Chernoff)."""
+    p, q = cut.held_bad / cut.held_rows, min(max(share, 1e-9), 0.5)
+    if p <= q:
+        return 1.0
+    gain = p * math.log(p / q) + ((1 - p) * math.log((1 - p) / (1 - q)) if p < 1 else 0.0)
+    return math.exp(-cut.held_rows * gain)
+
+
+def _covered(rows: DataFrame | pd.DataFrame, rule: list[_Cut], inside: bool = True) -> DataFrame | pd.DataFrame:
+    """The rows that pass all tests of the rule, or the others."""
+    if isinstance(rows, pd.DataFrame):
+        tests = [rows[c.feature] <= c.threshold if c.at_most else rows[c.feature] > c.threshold for c in (x.condition for x in rule)]
+        return rows[np.logical_and.reduce(tests) == inside]
+    return rows.where(f"coalesce({' AND '.join(c.condition.sql() for c in rule)}, false) = {str(inside).lower()}")
+
+
+def learn_decision_list(labelled: DataFrame, names: list[str], good: str, *, max_conditions: int = 3,
+                        min_precision: float = 0.9, min_rows: int = 5, bins: int = 64,
+                        driver_rows: int = 200_000) -> DecisionList:
     """Learn ordered reject rules from all rows of ``labelled``.
 
     ``names`` are numeric feature columns and ``good`` is a 0/1 column (1: keep;
-    rows with null there are left out).  Thresholds lie between ``bins`` quantiles
-    of each feature.  Rules grow on two thirds of the rows; on the last third,
-    trailing conditions that do not raise precision are pruned, and a rule below
-    ``min_precision`` there ends the search.
+    rows with null there are left out).  Thresholds lie between quantiles of the
+    rows that are still covered, taken anew for every rule and condition, so that
+    rare kinds of rows can be told apart as well as common ones.
+
+    Rules grow on two thirds of the rows.  On the last third, trailing conditions
+    that do not raise precision are pruned, and a rule needs ``min_precision`` and
+    more rejects than chance would give the rules tried.  If one fails, the next
+    best start is tried; learning ends when none passes.  Up to ``driver_rows`` rows
+    of plain numbers are worked on in the driver, where many short passes cost
+    little; more rows stay distributed and take the same steps.
     """
     rows = labelled.where(F.col(good).isNotNull())
-    shares = [i / bins for i in range(1, bins)]
-    cuts = {n: _between(sorted(set(q))) for n, q in zip(names, rows.approxQuantile(names, shares, 0.002)) if q}
-    if not cuts:
-        return DecisionList()
-    binned = stored(rows.select(
-        (1 - F.col(good).cast("int")).alias("bad"),
-        (F.pmod(F.xxhash64(*names), F.lit(3)) == 0).alias("prune"),
-        *[sum(((F.col(n) > c).cast("int") for c in q), F.lit(0)).alias(f"bin_{n}") for n, q in cuts.items()],
-    ), "rule-bins")
-    holds = lambda c: F.col(f"bin_{c[0]}") <= c[2] if c[1] else F.col(f"bin_{c[0]}") > c[2]
+    rest = stored(rows.select((1 - F.col(good).cast("int")).alias("bad"), (F.pmod(F.xxhash64(*names), F.lit(3)) == 0).alias("prune"),
+                              *[F.col(n).cast("double").alias(n) for n in names]), "rule-rows")
+    if rest.count() <= driver_rows:
+        rest = rest.toArrow().to_pandas()
     rules = []
-    for _ in range(max_rules):
-        rule: list[tuple[str, bool, int]] = []
-        inside, last = binned.where(~F.col("prune")), 0.0
-        while len(rule) < max_conditions:
-            counts = _counts(inside, list(cuts))
-            found = _best_cut(counts, min_rows) if any(counts.values()) else None
-            if found is None or rule and found[0] <= last * 1.001:
-                break
-            rule.append(found[1:])
-            inside = inside.where(holds(found[1:]))
-            some = counts[found[1]]
-            side = [(b, g) for cut, b, g in some if (cut <= found[3]) == found[2]]
-            bad, all_in = sum(b for b, _ in side), sum(b + g for b, g in side)
-            last = (bad / (all_in + 2.0)) ** 4
-            if bad == all_in:
-                break
-        if not rule:
+    while True:
+        starts = _cuts(rest, names, min_rows, bins)
+        if not starts:
             break
-        # Counts of every leading part of the rule on the rows held back for pruning.
-        aggregates, part = [], F.lit(True)
-        for k, condition in enumerate(rule):
-            part = part & holds(condition)
-            aggregates += [F.sum(F.when(part, F.col("bad"))).alias(f"bad{k}"), F.count(F.when(part, 1)).alias(f"n{k}")]
-        seen = binned.where("prune").agg(*aggregates).first()
-        precision = [(seen[f"bad{k}"] or 0) / (seen[f"n{k}"] + 0.5) if seen[f"n{k}"] else 0.0 for k in range(len(rule))]
-        keep = max(range(len(rule)), key=lambda k: (round(precision[k], 3), -k)) + 1
-        if precision[keep - 1] < min_precision * (1 - 0.5 / (seen[f"n{keep - 1}"] + 0.5)):
+        if isinstance(rest, pd.DataFrame):
+            share = rest["bad"][rest["prune"]].mean()
+        else:
+            share = rest.where("prune").agg(F.avg("bad")).first()[0] or 0.0
+        for start in starts:
+            rule = [start]
+            while len(rule) < max_conditions and rule[-1].bad < rule[-1].rows:
+                more = _cuts(_covered(rest, rule), names, min_rows, bins)
+                if not more or more[0].score <= (rule[-1].bad / (rule[-1].rows + 2.0)) ** 4 * 1.001:
+                    break
+                rule.append(more[0])
+            keep = max(range(len(rule)), key=lambda k: (round(rule[k].held_precision, 3), -k)) + 1
+            last = rule[keep - 1]
+            if last.held_rows and last.held_bad >= min_precision * last.held_rows and _by_chance(last, share) <= 0.05 / len(starts):
+                break
+        else:
             break
-        rule = rule[:keep]
-        rules.append(tuple(Condition(n, at_most, cuts[n][cut] if cut < len(cuts[n]) else float("inf")) for n, at_most, cut in rule))
-        covered = F.lit(True)
-        for condition in rule:
-            covered = covered & holds(condition)
-        binned = binned.where(~covered)
+        rules.append(tuple(c.condition for c in rule[:keep]))
+        rest = _covered(rest, rule[:keep], inside=False)
     return DecisionList(tuple(rules))
 
 

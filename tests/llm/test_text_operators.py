@@ -120,6 +120,33 @@ def test_learned_rules_reject_what_the_labels_reject(spark):
     assert quality_rules.keep_good_documents(table, labels.limit(0)).count() == 300  # no labels: the base rule alone
 
 
+def test_rare_kinds_of_junk_get_rules_of_their_own(spark):
+    pick, rows = random.Random(4), []
+    for k in range(6000):
+        x = [pick.random() for _ in range(12)]
+        kind = k % 100  # eleven kinds of 1% each, every one set apart by one feature alone
+        if kind < 11:
+            x[kind] = 1 + pick.random() / 100
+        rows.append((*x, int(kind >= 11)))
+    names = [f"x{i}" for i in range(12)]
+    table = spark.createDataFrame(rows, [*names, "good"])
+    rules = quality_rules.learn_decision_list(table, names, "good")
+    wrong = table.where(f"({rules.sql()}) != (good = 1)")
+    assert wrong.where("good = 0").count() <= 33 and wrong.where("good = 1").count() <= 6
+
+
+def test_labels_without_a_pattern_give_no_rules(spark):
+    pick = random.Random(6)
+    table = spark.createDataFrame([(pick.random(), pick.random(), pick.randrange(2)) for _ in range(3000)], ["a", "b", "good"])
+    assert quality_rules.learn_decision_list(table, ["a", "b"], "good").rules == ()
+
+
+def test_distributed_rule_learning_takes_the_same_steps(spark):
+    table = spark.range(2000).selectExpr("double(id * 7919 % 2000) AS a", "int(id * 7919 % 2000 < 1940) AS good")
+    near, far = (quality_rules.learn_decision_list(table, ["a"], "good", max_conditions=1, driver_rows=n) for n in (2000, 0))
+    assert near == far and near.rules
+
+
 def test_personal_data_is_found_and_replaced(spark):
     text = "Mail a.b@mail.example.org or call +1 (555) 010-9999; host 10.0.0.255, not 10.0.0.256. Card 4111 1111 1111 1111, not 4111 1111 1111 1112."
     table = spark.createDataFrame([(1, "😀 " + text, 7), (2, None, 7), (3, "", 7), (3, "", 7), (None, text, 7)], "doc_id long, text string, spans int")
