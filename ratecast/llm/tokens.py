@@ -46,46 +46,49 @@ class TextEncoder:
             self.cut = lambda t: [t] if t else []
             self.memory.clear()
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; a word and the punctuation after it are looked up apart."""
-        if len(self.memory) + len(pieces) > REMEMBERED:
-            self.memory.clear()
+    def _learn(self, pieces: set[str]) -> dict[str, tuple[bytes, bytes] | bytes]:
+        """Encode and remember new pieces; a word and the punctuation after it are looked up apart."""
         split = {} if self.spans else {p: m.groups() for p in pieces if (m := self.mark(p))}
         parts = ({p for p in pieces if p not in split} | {x for pair in split.values() for x in pair}).difference(self.memory)
-        parts_list = list(parts)
+        parts_list, new = list(parts), {}
         if self.spans:
             for piece, e in zip(parts_list, self.tokenizer.encode_batch(parts_list, add_special_tokens=False)):
-                self.memory[piece] = (packed(e.ids), np.array(e.offsets, "<u4").tobytes())
-            return
-        for piece, e in zip(parts_list, self.tokenizer.encode_batch_fast(parts_list, add_special_tokens=False)):
-            self.memory[piece] = packed(e.ids)
-        for piece, (word, mark) in split.items():
-            self.memory[piece] = self.memory[word] + self.memory[mark]
+                new[piece] = (packed(e.ids), np.array(e.offsets, "<u4").tobytes())
+        else:
+            for piece, e in zip(parts_list, self.tokenizer.encode_batch_fast(parts_list, add_special_tokens=False)):
+                new[piece] = packed(e.ids)
+            part = lambda p: new[p] if p in new else self.memory[p]
+            new |= {piece: part(word) + part(mark) for piece, (word, mark) in split.items()}
+        if len(self.memory) + len(new) > REMEMBERED:
+            self.memory.clear()
+        self.memory.update(new)
+        return new
+
+    def _known(self, pieces: set[str]) -> dict[str, tuple[bytes, bytes] | bytes]:
+        """The encodings of all ``pieces``, also when the memory is emptied meanwhile."""
+        new = pieces.difference(self.memory)
+        if not new:
+            return self.memory
+        known = {p: self.memory[p] for p in pieces.difference(new)}
+        return known | self._learn(new)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out = []
         for i in range(0, len(texts), 256):
             cut = [self.cut(t) for t in texts[i:i + 256]]
-            known = set().union(*cut)
-            if new := known.difference(self.memory):
-                self._learn(new)
-                if missing := known.difference(self.memory):  # the memory was emptied
-                    self._learn(missing)
+            known = self._known(set().union(*cut))
             if self.spans:
-                out += [b"".join(self.memory[p][0] for p in pieces) for pieces in cut]
+                out += [b"".join(known[p][0] for p in pieces) for pieces in cut]
             else:
-                out += [b"".join(map(self.memory.__getitem__, pieces)) for pieces in cut]
+                out += [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
         return out
 
     def token_spans(self, text: str) -> np.ndarray:
         """Start and end of each token of ``text``, in code points, end exclusive."""
         pieces = self.cut(text)
-        if new := set(pieces).difference(self.memory):
-            self._learn(new)
-            if missing := set(pieces).difference(self.memory):
-                self._learn(missing)
-        found = [self.memory[p][1] for p in pieces]
+        known = self._known(set(pieces))
+        found = [known[p][1] for p in pieces]
         starts = np.cumsum([0, *map(len, pieces)])[:-1]
         counts = np.fromiter((len(x) // 8 for x in found), dtype=np.int64, count=len(found))
         return np.frombuffer(b"".join(found), "<u4").reshape(-1, 2).astype(np.int64) + np.repeat(starts, counts)[:, None]

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 
 from ratecast.llm import on_tables, packing, personal_data, quality_model, quality_rules, simhash_dedup
-from ratecast.llm import source_mixing, term_fingerprints, token_attribution, token_records, toxicity
+from ratecast.llm import source_mixing, term_fingerprints, token_attribution, token_records, tokens, toxicity
 from ratecast.llm.components import connected_components
 from ratecast.llm.tokens import tokenizer_file
 
@@ -248,6 +248,16 @@ def test_packed_sequences_report_checksums_of_the_ids(spark, docs, tmp_path):
     assert Counter((r.doc_id, r.piece, r.ids_crc32) for r in found) == expected
 
 
+@needs_tokenizer
+@pytest.mark.parametrize("spans", [False, True])
+def test_a_text_with_more_words_than_the_memory_holds_is_encoded(monkeypatch, spans):
+    encode = tokens.TextEncoder(tokenizer_file("byte_bpe_50k.json"), spans)
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    for text in ("one two three", "one two three, four five six seven! eight"):
+        plain = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode.ids([text])[0], "<u4").tolist() == plain
+
+
 @needs_tokenizer
 def test_token_records_round_trip(docs, empty, tmp_path):
     from tokenizers import Tokenizer
