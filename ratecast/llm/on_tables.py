@@ -1,11 +1,12 @@
 """The operators applied to the tables of a data folder.
 
-Every function takes (spark, folder), reads the whole ``documents`` table and
-returns one result; ``folder`` holds one Parquet table per name.
+Every function takes (spark, folder), reads the whole ``documents`` or
+``embeddings`` table and returns one result; ``folder`` holds one Parquet table per name.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ratecast.llm import examples, packing, personal_data, quality_model, quality_rules, simhash_dedup
-from ratecast.llm import source_mixing, term_fingerprints, token_attribution, token_records, toxicity
+from ratecast.llm import curve_search, examples, packing, personal_data, pivot_clusters, quality_model, quality_rules
+from ratecast.llm import simhash_dedup, source_mixing, term_fingerprints, token_attribution, token_records, toxicity, vector_codes
 from ratecast.llm.storage import read_table, stored
 from ratecast.llm.tokens import tokenizer_file
+from ratecast.operators.joins import entity_join
 from ratecast.session import run_folder
 
 END_ID = 2
@@ -122,3 +124,35 @@ def edit_fingerprints(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return prints.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         like("fingerprint", "edited_fingerprint").alias("near_edited"), like("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def _hex_codes(codes: Column) -> Column:
+    return F.lower(F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four code bytes per embedding, and what they lose of it and of its label's vectors."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), keep=("vec_id", "label"))
+    coded = stored(coded.withColumn("_label", F.coalesce(F.col("label").cast("string"), F.lit("none"))), "embedding-codes")
+    losses = coded.groupBy("_label").agg(F.sum("error").alias("label_error"))
+    return entity_join(coded, losses, "_label").select(
+        "vec_id", _hex_codes(F.col("codes")).alias("code"), "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia of its cluster and of all."""
+    members, centroids = pivot_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+    members = stored(members, "embedding-clusters")
+    losses = {r["cluster"]: r["loss"] for r in members.groupBy("cluster").agg(F.sum("distance").alias("loss")).collect()}  # one per centroid
+    known = [(n, losses.get(n, 0), sum(losses.values()), _digest(c)) for n, c in enumerate(centroids)]
+    clusters = spark.createDataFrame(known, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return curve_search.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
