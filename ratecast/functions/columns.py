@@ -250,6 +250,12 @@ def category_size(categories: Column | str) -> Column:
     return F.coalesce(F.char_length(_col(categories)), F.lit(0)).cast("int")
 
 
+def listed_category_size(categories: Column | str) -> Column:
+    """Elements of a semi-structured categories list, or characters of a text; 0 for null."""
+    v = _col(categories)
+    return F.coalesce(F.size(v.try_cast("array<variant>")), F.char_length(F.try_variant_get(v, "$", "string")), F.lit(0)).cast("int")
+
+
 def category_count_split(categories: Column | str) -> Column:
     """Non-empty comma-separated pieces after trimming white space; 0 when null."""
     pieces = F.transform(F.split(_col(categories), ","),

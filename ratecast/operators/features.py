@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecast.functions import columns as C
 from ratecast.operators.joins import entity_join
@@ -48,8 +49,13 @@ def user_means(features: DataFrame) -> DataFrame:
 # --- businesses --------------------------------------------------------------
 
 def business_features(businesses: DataFrame) -> DataFrame:
-    """Fourteen model features per business profile (typed businesses)."""
+    """Fourteen model features per business profile (typed businesses).
+
+    Categories are text in stored tables and semi-structured in exports, where some
+    lines hold a list; a list counts its elements, a text its characters.
+    """
     a = F.col("attributes")
+    listed = isinstance(businesses.schema["categories"].dataType, T.VariantType)
     return businesses.select(
         "business_id",
         F.col("stars").alias("stars_biz"),
@@ -59,7 +65,7 @@ def business_features(businesses: DataFrame) -> DataFrame:
         *C.one_hot(a, C.NOISE_KEY, C.NOISE_LEVELS),
         C.attribute_count(a).alias("num_attributes"),
         C.true_attribute_count(a).alias("num_true_attributes"),
-        C.category_size("categories").alias("num_categories"),
+        (C.listed_category_size if listed else C.category_size)("categories").alias("num_categories"),
         *C.one_hot(a, C.ATTIRE_KEY, C.ATTIRE_LEVELS),
     )
 

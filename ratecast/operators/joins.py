@@ -2,8 +2,8 @@
 
 Ratings and pairs are the large side; user features and business profiles are
 one (or a few) rows per entity.  The entity side is broadcast only after its
-row count has been measured and found under a byte budget, so its size is
-proven rather than estimated from compressed files.
+size in memory has been measured and found under a byte budget, rather than
+estimated from compressed files.
 
 Beyond the budget the join is shuffled, and hot keys are split off first: a
 sample of the large side finds the keys that hold at least ``HOT_SHARE`` of
@@ -16,7 +16,7 @@ never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,23 +25,41 @@ BROADCAST_BUDGET_BYTES = 128 * 1024 * 1024
 
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                 T.FloatType, T.DoubleType, T.DateType, T.TimestampType)
-
-
-def row_bytes(df: DataFrame) -> int:
-    """A generous per-row size for rows of ``df`` held in memory.
-
-    Fixed-width fields take 8 bytes; text fields are counted at 64 bytes,
-    well above the 22-character ids of these tables.
-    """
-    size = 16
-    for field in df.schema.fields:
-        size += 8 if isinstance(field.dataType, _FIXED_WIDTH) else 64
-    return size
+# In-memory overhead of a row, and of each text, list or object in it.
+OVERHEAD = 16
+
+
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """The in-memory size of a value: lists and maps count every element they hold."""
+    if isinstance(kind, _FIXED_WIDTH):
+        return F.lit(8)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, _FIXED_WIDTH):
+            size = F.size(value) * 8
+        else:
+            size = F.aggregate(value, F.lit(0).cast("bigint"),
+                               lambda total, x: total + value_bytes(x, kind.elementType).cast("bigint"))
+    elif isinstance(kind, T.MapType):
+        size = value_bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + value_bytes(
+            F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.StructType):
+        size = sum((value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(0))
+    else:  # semi-structured values, decimals
+        size = F.octet_length(F.to_json(value) if isinstance(kind, T.VariantType) else value.cast("string"))
+    return F.coalesce(size, F.lit(0)).cast("bigint") + OVERHEAD
+
+
+def table_bytes(df: DataFrame) -> Column:
+    """Aggregate: the in-memory size of all rows of ``df``, measured value by value."""
+    row = sum((value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(OVERHEAD))
+    return F.coalesce(F.sum(row.cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def fits_broadcast(small: DataFrame, budget: int = BROADCAST_BUDGET_BYTES) -> bool:
-    """Count the rows of ``small`` and compare its size with ``budget``."""
-    return small.count() * row_bytes(small) <= budget
+    """Measure the rows of ``small`` and compare their size with ``budget``."""
+    return small.agg(table_bytes(small)).first()[0] <= budget
 
 
 # Share of the large side's rows from which a key counts as hot.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ratecast.functions import columns as C
-from ratecast.operators.joins import BROADCAST_BUDGET_BYTES, row_bytes
+from ratecast.operators.joins import BROADCAST_BUDGET_BYTES, entity_join, table_bytes
 from ratecast.schemas import FEATURES
 
 
@@ -22,7 +22,7 @@ def known_flags(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> Dat
     """Rows with ``user_known`` and ``business_known`` flags (exact id match)."""
     uid = users.select("user_id").distinct().withColumn("user_known", F.lit(True))
     bid = businesses.select("business_id").distinct().withColumn("business_known", F.lit(True))
-    out = rows.join(uid, "user_id", "left").join(bid, "business_id", "left")
+    out = entity_join(entity_join(rows, uid, "user_id", "left"), bid, "business_id", "left")
     return out.withColumn("user_known", F.coalesce("user_known", F.lit(False))) \
               .withColumn("business_known", F.coalesce("business_known", F.lit(False)))
 
@@ -60,8 +60,8 @@ def orphan_checkins(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def orphan_photos(photos: DataFrame, businesses: DataFrame) -> DataFrame:
     """Photo rows of businesses without a profile, counted per id."""
-    orphans = photos.join(businesses.select("business_id"), "business_id", "left_anti")
-    return orphans.groupBy("business_id").agg(F.count(F.lit(1)).alias("num_photos"))
+    counts = photos.groupBy("business_id").agg(F.count(F.lit(1)).alias("num_photos"))
+    return counts.join(businesses.select("business_id"), "business_id", "left_anti")
 
 
 def repeated_checkin_businesses(checkins: DataFrame, businesses: DataFrame,
@@ -214,17 +214,17 @@ def join_sizing(fact: DataFrame, entity: DataFrame, key: str, name: str,
                 budget: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
     """One row sizing the join of ``fact`` with ``entity`` on ``key``.
 
-    entity_rows and entity_bytes (rows times the in-memory row size used for
-    broadcast decisions), whether that fits the broadcast budget, fact_rows,
+    entity_rows and entity_bytes (the in-memory size measured for broadcast
+    decisions), whether that fits the broadcast budget, fact_rows,
     and the fact side's most frequent key with its share of the rows (ties
     to the smallest key).  The top key comes from a per-key count and a
     top-1, both partially aggregated.
     """
-    entity_rows = entity.agg(F.count(F.lit(1))).scalar()
+    size = entity.agg(F.count(F.lit(1)).alias("rows"), table_bytes(entity).alias("bytes"))
+    entity_rows, entity_bytes = size.select("rows").scalar(), size.select("bytes").scalar()
     fact_rows = fact.agg(F.count(F.lit(1))).scalar()
     per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     top = per_key.orderBy(F.col("_n").desc(), F.col(key).asc()).limit(1)
-    entity_bytes = entity_rows * F.lit(row_bytes(entity))
     return top.select(
         F.lit(name).alias("join_name"), entity_rows.alias("entity_rows"),
         entity_bytes.alias("entity_bytes"), (entity_bytes <= F.lit(budget)).alias("broadcast"),

@@ -67,6 +67,13 @@ class RatingInputs:
         self.__dict__["profile"] = self.profile.checkpoint(eager=True)
         return self
 
+    def stored_training_matrix(self) -> DataFrame:
+        """The training matrix, computed once and kept as a reliable checkpoint."""
+        if "_stored_matrix" not in self.__dict__:
+            checkpoint_dir(self.spark)
+            self.__dict__["_stored_matrix"] = self.training_matrix.checkpoint(eager=True)
+        return self.__dict__["_stored_matrix"]
+
     # feature frames
     @cached_property
     def user_features(self) -> DataFrame:
@@ -100,3 +107,24 @@ class RatingInputs:
     def imputed_scoring_matrix(self) -> DataFrame:
         return X.scoring_matrix(self.pairs, self.user_features, self.profile, "impute",
                                 self.user_means, self.business_means)
+
+
+class ExportInputs(RatingInputs):
+    """The same inputs read from line-oriented exports.
+
+    ``folder`` holds ratings.csv and users.json, businesses.json, checkins.json and
+    photos.json; the pairs to score lie in a CSV file of their own, with or without a
+    label.  Each may be one file or a folder of parts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, pairs_path: str,
+                 as_of: str | datetime = DEFAULT_AS_OF) -> None:
+        super().__init__(spark, folder, as_of)
+        self.pairs_path = pairs_path
+
+    def raw(self, name: str) -> DataFrame:
+        if name == "pairs":
+            return S.read_ratings_csv(self.spark, self.pairs_path)
+        if name == "ratings":
+            return S.read_ratings_csv(self.spark, f"{self.folder}/ratings.csv")
+        return S.read_profiles_json(self.spark, f"{self.folder}/{name}.json", name)

@@ -1,9 +1,9 @@
 """The rating jobs: validate, build features, train, score, write.
 
 Each job validates its inputs first and fails before writing anything when
-they hold rows the features cannot be computed from.  Training goes through a
-``ModelStore`` when one is given, so several jobs over the same data and
-parameters share one fitted model instead of refitting it.
+they hold rows the features cannot be computed from.  Jobs that train always fit a
+new model and leave it in the ``ModelStore`` they are given; queries that only
+score load it from there, as long as the training matrix is the same.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecast.operators import item_cf, own_averages
+from ratecast.operators.features import feature_matrix
+from ratecast.operators.recommend import best_per_user, candidates
+from ratecast.operators.similar import kept, rating_deviations, similar_businesses
 from ratecast.operators.validation import require_valid_inputs
 from ratecast.plans import evaluation as E
 from ratecast.plans import model as M
@@ -33,14 +37,6 @@ def table_fingerprint(df: DataFrame) -> list:
     return [int(row["n"]), str(row["h"])]
 
 
-def input_signature(inputs: RatingInputs) -> list:
-    """What identifies the training data: the content of its tables and the as-of time."""
-    sig = [str(inputs.as_of)]
-    for name in ("ratings", "users", "businesses", "checkins", "photos"):
-        sig.append([name, table_fingerprint(inputs.raw(name))])
-    return sig
-
-
 def validate(inputs: RatingInputs) -> None:
     """Fail on refused input rows, then store the entity tables the job reuses."""
     require_valid_inputs(inputs.raw("ratings"), inputs.raw("users"),
@@ -49,14 +45,24 @@ def validate(inputs: RatingInputs) -> None:
         inputs.materialise_entities()
 
 
+def model_key(inputs: RatingInputs, params: M.BoostParams) -> str:
+    """Names a model by its parameters and the content of its training matrix."""
+    return M.ModelStore.key("rating-model", table_fingerprint(inputs.stored_training_matrix()), params)
+
+
 def train(inputs: RatingInputs, params: M.BoostParams = M.FINAL,
           store: M.ModelStore | None = None) -> PipelineModel:
-    """The rating model fitted on the training matrix of ``inputs``."""
-    def fit() -> PipelineModel:
-        return M.fit_rating_model(inputs.training_matrix, params)
-    if store is None:
-        return fit()
-    return store.fit_or_load(store.key("rating-model", input_signature(inputs), params), fit)
+    """The rating model fitted on the training matrix of ``inputs``, and left in ``store``."""
+    model = M.fit_rating_model(inputs.stored_training_matrix(), params)
+    if store is not None:
+        store.put(model_key(inputs, params), model)
+    return model
+
+
+def trained_model(inputs: RatingInputs, store: M.ModelStore,
+                  params: M.BoostParams = M.FINAL) -> PipelineModel:
+    """A model for scoring: the last one trained on this matrix, else a new one."""
+    return store.get(model_key(inputs, params)) or train(inputs, params, store)
 
 
 def scored_pairs(inputs: RatingInputs, model: PipelineModel, cold_start: str = "drop") -> DataFrame:
@@ -71,7 +77,8 @@ def predict_ratings_job(inputs: RatingInputs, out_path: str, cold_start: str = "
     """Train, score the pairs and write predictions; returns the written rows."""
     validate(inputs)
     model = train(inputs, params, store)
-    preds = scored_pairs(inputs, model, cold_start).select(*sinks.PREDICTION_COLUMNS)
+    # Computed before writing, which replaces the earlier output.
+    preds = kept(scored_pairs(inputs, model, cold_start).select(*sinks.PREDICTION_COLUMNS))
     sinks.write_predictions(preds, out_path)
     return sinks.read_predictions(inputs.spark, out_path)
 
@@ -86,28 +93,24 @@ def rating_report_job(inputs: RatingInputs, out_path: str, params: M.BoostParams
     return inputs.spark.read.parquet(out_path)
 
 
-def tune(inputs: RatingInputs, store: M.ModelStore | None = None,
-         parallelism: int = 8) -> DataFrame:
-    """Grid search over the 27 default points (stored when a store is given)."""
-    def run() -> DataFrame:
-        return M.tune_rating_model(inputs.training_matrix, inputs.scoring_matrix,
-                                   parallelism=parallelism)
-    if store is None:
-        return run()
-    key = store.key("grid-search", input_signature(inputs), M.GRID_BASE,
-                    M.GRID_TREES, M.GRID_DEPTHS, M.GRID_RATES, M.PATIENCE)
-    found = store.get_table(key)
-    return found if found is not None else store.put_table(key, run())
+def tune(inputs: RatingInputs, out_path: str, **search) -> DataFrame:
+    """Grid search over the 27 default points, recorded as a table at ``out_path``.
 
+    ``search`` passes a smaller grid or other settings to ``tune_rating_model``.
+    """
+    grid = M.tune_rating_model(inputs.stored_training_matrix(), inputs.scoring_matrix, **search)
+    sinks.write_table(grid, out_path)
+    return inputs.spark.read.parquet(out_path)
 
-def tune_and_predict_job(inputs: RatingInputs, out_path: str,
-                         store: M.ModelStore | None = None) -> tuple[DataFrame, DataFrame]:
+
+def tune_and_predict_job(inputs: RatingInputs, out_path: str, grid_path: str,
+                         store: M.ModelStore | None = None, **search) -> tuple[DataFrame, DataFrame]:
     """Grid-search, train the best point, score and write; returns (grid, predictions)."""
     validate(inputs)
-    grid = tune(inputs, store)
-    best = M.best_params(grid)
-    preds = predict_ratings_job(inputs, out_path, "drop", best, store)
-    return grid, preds
+    grid = tune(inputs, grid_path, **search)
+    model = train(inputs, M.best_params(grid), store)
+    sinks.write_predictions(scored_pairs(inputs, model).select(*sinks.PREDICTION_COLUMNS), out_path)
+    return grid, sinks.read_predictions(inputs.spark, out_path)
 
 
 def feature_tables_job(inputs: RatingInputs, out_folder: str) -> DataFrame:
@@ -133,3 +136,36 @@ def score_with_saved_model_job(spark: SparkSession, inputs: RatingInputs,
     preds = M.predict(model, inputs.scoring_matrix).select(*sinks.PREDICTION_COLUMNS)
     sinks.write_predictions(preds, out_path)
     return sinks.read_predictions(spark, out_path)
+
+
+def leak_free_report_job(inputs: RatingInputs, params: M.BoostParams = M.FINAL) -> DataFrame:
+    """Hold-out error of a model whose averages come from the training ratings alone.
+
+    User and business averages of the profiles may already contain the hold-out
+    labels.  Here they are rebuilt for training and scoring (see
+    ``ratecast.operators.own_averages``), so the error is an honest one.  One row:
+    n_scored, rmse and baseline_rmse, the error of always predicting the mean rating.
+    """
+    validate(inputs)
+    matrix, ratings = inputs.stored_training_matrix(), kept(inputs.ratings)
+    model = M.fit_rating_model(own_averages.training_averages(matrix, ratings), params)
+    return E.holdout_rmse(matrix, M.predict(model, own_averages.scoring_averages(inputs.scoring_matrix, ratings)))
+
+
+def recommend_businesses_job(inputs: RatingInputs, model: PipelineModel, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` open, unrated businesses the model expects them to like best.
+
+    Candidates are the businesses most similar to those the user rated.  Columns:
+    user_id, rank, business_id, prediction.
+    """
+    neighbours = kept(similar_businesses(kept(rating_deviations(inputs.ratings))))
+    wanted = candidates(inputs.ratings, neighbours, inputs.profile.filter("is_open = 1"))
+    rows = feature_matrix(wanted.withColumn("stars", F.lit(None).cast("double")), inputs.user_features, inputs.profile)
+    return best_per_user(M.predict(model, rows), k)
+
+
+def hybrid_report_job(inputs: RatingInputs, model: PipelineModel) -> DataFrame:
+    """Hold-out RMSE of the model, of item-based estimates, and of blends of both."""
+    scored = M.predict(model, inputs.scoring_matrix).filter(F.col("stars").isNotNull())
+    both = item_cf.item_based_scores(inputs.ratings, kept(scored.withColumnRenamed("prediction", "by_model")), extra=("by_model",))
+    return E.blend_report(both, "by_model", "prediction")

@@ -21,23 +21,26 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecast.schemas import FEATURES, LABEL
+from ratecast.session import checkpoint_dir
 
 UNSUPPORTED = ("l1", "l2")
 # Version of the training code; part of every model-store key, so a model
 # stored by earlier training code is never reused.
-TRAINING_FORMAT = 2
+TRAINING_FORMAT = 3
 
 
 @dataclass(frozen=True)
@@ -90,25 +93,43 @@ def model_input(matrix: DataFrame, features: list[str] = FEATURES) -> DataFrame:
                          *[F.col(f).cast("double").alias(f) for f in features])
 
 
-def fit_rating_model(matrix: DataFrame, params: BoostParams = FINAL,
-                     features: list[str] = FEATURES) -> PipelineModel:
-    """Fit the feature assembly and the boosted trees on a labelled matrix.
+# Rows per partition of a boosting input.  Boosting passes over its input thousands
+# of times, so small tables are cut into few pieces (every piece costs a task per
+# pass) and large ones into more, until a piece reaches about 200 MB.
+FITTING_ROWS = 50_000
+FITTING_PIECES = 1_000
+LARGEST_PIECE = 1_000_000
+
 
-    The model input is spread over at least as many partitions as the
-    cluster runs tasks at once (small inputs often arrive as one file), then
-    materialised once as a reliable checkpoint, so a lost executor during the
-    many boosting passes recomputes nothing upstream.
+def in_pieces(rows: DataFrame) -> DataFrame:
+    """``rows`` stored for repeated passes, cut and ordered by their content alone.
+
+    Row samples are drawn per partition, so this makes a fit repeatable on any
+    number of cores.  It is a reliable checkpoint: a lost executor during the many
+    passes recomputes nothing upstream.
     """
-    return Pipeline(stages=[assembler(features), params.regressor()]).fit(
-        spread_and_checkpoint(model_input(matrix, features)))
+    checkpoint_dir(rows.sparkSession)
+    stored = rows.checkpoint(eager=True)
+    n = stored.count()
+    pieces = max(1, min(math.ceil(n / FITTING_ROWS), FITTING_PIECES), math.ceil(n / LARGEST_PIECE))
+    return stored.repartition(pieces, F.xxhash64(*rows.columns)).sortWithinPartitions(*rows.columns).checkpoint(eager=True)
+
 
+def fitting_rows(matrix: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """The label and assembled features of a matrix, stored for boosting."""
+    rows = assembler(features).transform(in_pieces(model_input(matrix, features)))
+    return rows.select(LABEL, "features").checkpoint(eager=True)
 
-def spread_and_checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` over at least one partition per task slot, checkpointed."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df.checkpoint(eager=True)
+
+def fit_on(rows: DataFrame, params: BoostParams, features: list[str] = FEATURES) -> PipelineModel:
+    """Fit boosted trees on the result of ``fitting_rows``."""
+    return PipelineModel(stages=[assembler(features), params.regressor().fit(rows)])
+
+
+def fit_rating_model(matrix: DataFrame, params: BoostParams = FINAL,
+                     features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the feature assembly and the boosted trees on a labelled matrix."""
+    return fit_on(fitting_rows(matrix, features), params, features)
 
 
 def predict(model: PipelineModel, matrix: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -179,11 +200,13 @@ class ModelStore:
 
     def _lookup(self, key: str) -> str | None:
         try:
-            rows = (self.spark.read.parquet(self.manifest)
-                    .filter(F.col("key") == key).select("path").collect())
-        except Exception:
-            return None
-        return rows[0]["path"] if rows else None
+            saved = self.spark.read.parquet(self.manifest)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing was saved yet
+        rows = saved.filter(F.col("key") == key).select("path").collect()
+        return rows[-1]["path"] if rows else None
 
     def _memo(self, key: str) -> str:
         # Loaded models belong to one Spark application.
@@ -214,18 +237,6 @@ class ModelStore:
             self.put(key, model)
         return model
 
-    # Small result tables (such as a grid search) stored beside the models.
-    def get_table(self, key: str) -> DataFrame | None:
-        path = self._lookup(f"table:{key}")
-        return None if path is None else self.spark.read.parquet(path)
-
-    def put_table(self, key: str, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/tables/{key}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        row = self.spark.createDataFrame([(f"table:{key}", path)], "key string, path string")
-        row.write.mode("append").parquet(self.manifest)
-        return self.spark.read.parquet(path)
-
 
 # --- grid search -----------------------------------------------------------------
 
@@ -251,62 +262,36 @@ def tune_rating_model(matrix: DataFrame, validation: DataFrame,
                       parallelism: int = 8) -> DataFrame:
     """Cross-validated MSE of every grid point, with early stopping.
 
-    For each depth, rate and fold, ensembles are grown on the other folds.
-    Boosting is sequential and the grid samples neither rows nor features, so
-    the first ``n`` trees of a larger ensemble are exactly the ensemble of
-    ``n`` trees: one fit serves every tree count.  Per tree count, early
-    stopping picks the round after which ``patience`` rounds bring no gain on
-    ``validation``, and the fold's score is the held-out MSE at that round.
-    The smallest tree count is fitted first on the first fold; only when
-    boosting has not halted within it is the largest ensemble grown, and then
-    directly for the remaining folds of that setting (either way the scores
-    are exact).  Settings run concurrently as independent Spark jobs,
-    ``parallelism`` at a time; each concurrent fit caches its own binned copy
-    of two thirds of the matrix, which bounds ``parallelism`` on very large
-    inputs.
+    For each depth, rate and fold, one ensemble of the largest tree count is grown
+    on the other folds.  Boosting is sequential and the grid samples neither rows
+    nor features, so its first ``n`` trees are exactly the ensemble of ``n`` trees:
+    one fit serves every tree count.  Per tree count, early stopping picks the round
+    after which ``patience`` rounds bring no gain on ``validation``, and the fold's
+    score is the held-out MSE at that round.
+
+    The folds and the validation rows are stored once and shared by all fits, which
+    run as independent Spark jobs, ``parallelism`` at a time, deep trees first.  Each
+    caches its own binned copy of two thirds of the matrix, which bounds
+    ``parallelism`` on very large inputs.
     """
     spark = matrix.sparkSession
-    folded = spread_and_checkpoint(matrix.withColumn("_fold", fold_column(n_folds)))
-    low, top = min(trees), max(trees)
-    jobs = [(d, r) for d in depths for r in rates]
-
-    def fit_curves(depth: float, rate: float, k: int, n_trees: int):
-        params = replace(base, n_trees=n_trees, max_depth=depth, learning_rate=rate)
-        model = fit_rating_model(folded.filter(F.col("_fold") != k), params)
-        return (loss_curve(model, validation),
-                loss_curve(model, folded.filter(F.col("_fold") == k)))
-
-    def scores_from(val, held) -> list[tuple]:
-        return [(n, held[stop_round(val[:n], patience) - 1]) for n in trees]
-
-    def run(combo):
-        depth, rate = combo
-        out = []
-        small_first = True
-        for k in range(n_folds):
-            if small_first:
-                val, held = fit_curves(depth, rate, k, low)
-                stop = stop_round(val, patience)
-                if stop + patience <= low:
-                    # Boosting halted within the smallest ensemble, so every
-                    # larger tree count of the grid halts at the same round.
-                    out += [(n, depth, rate, held[stop - 1]) for n in trees]
-                    continue
-                # Folds of one setting behave alike: the others go straight
-                # to the largest ensemble.
-                small_first = False
-                if top == low:
-                    out += [(n, depth, rate, m) for n, m in scores_from(val, held)]
-                    continue
-            val, held = fit_curves(depth, rate, k, top)
-            out += [(n, depth, rate, m) for n, m in scores_from(val, held)]
-        return out
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = [row for rows in pool.map(run, jobs) for row in rows]
+    folded = in_pieces(matrix.select(fold_column(n_folds).alias("_fold"), *model_input(matrix).columns))
+    learned = [fitting_rows(folded.filter(F.col("_fold") != k)) for k in range(n_folds)]
+    held_out = [in_pieces(model_input(folded.filter(F.col("_fold") == k))) for k in range(n_folds)]
+    watched = in_pieces(model_input(validation.filter(F.col(LABEL).isNotNull())))
+
+    def run(fit: tuple[int, float, int]) -> list[tuple]:
+        depth, rate, k = fit
+        model = fit_on(learned[k], replace(base, n_trees=max(trees), max_depth=depth, learning_rate=rate))
+        seen, held = loss_curve(model, watched), loss_curve(model, held_out[k])
+        return [((n, depth, rate), held[stop_round(seen[:n], patience) - 1]) for n in trees]
+
+    fits = [(d, r, k) for d in sorted(depths, reverse=True) for r in rates for k in range(n_folds)]
     scores: dict[tuple, list[float]] = {}
-    for n, d, r, mse in results:
-        scores.setdefault((n, d, r), []).append(mse)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for results in pool.map(run, fits):
+            for point, mse in results:
+                scores.setdefault(point, []).append(mse)
     means = {k: sum(v) / len(v) for k, v in scores.items()}
     best = min(means, key=lambda k: (means[k], k[0], k[1], k[2]))
     rows = [(n, d, float(r), float(m), (n, d, r) == best) for (n, d, r), m in sorted(means.items())]

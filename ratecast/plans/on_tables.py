@@ -4,8 +4,8 @@ Each function takes a session and a folder holding the stored tables
 (``ratings``, ``pairs``, ``users``, ``businesses``, ``checkins`` and
 ``photos``, one Parquet file each) and returns the result as a DataFrame.
 Jobs that write output put it in a new folder under the session's checkpoint
-folder; jobs that need the trained model share it through a model store in
-that folder, so the model is fitted once per data set and configuration.
+folder.  Queries that train always fit a new model and store it there; queries
+that only score load the stored one while the training matrix is unchanged.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions import columns as C
 from ratecast.operators import features as X
-from ratecast.operators import item_cf
+from ratecast.operators import drift, item_cf, similar
 from ratecast.operators import quality as Q
 from ratecast.operators.validation import input_violations as _violations
 from ratecast.plans import evaluation as E
@@ -294,13 +294,15 @@ def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
 # --- the model ----------------------------------------------------------------------------------
 
 def _trained(spark: SparkSession, folder: str) -> tuple[RatingInputs, PipelineModel]:
+    """The inputs of a folder and a model for scoring them."""
     i = _inputs(spark, folder)
-    return i, J.train(i, M.FINAL, model_store(spark))
+    return i, J.trained_model(i, model_store(spark))
 
 
 def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
-    i, model = _trained(spark, folder)
-    return M.predict(model, i.training_matrix)
+    """Fit the model, store it for scoring and return its in-sample predictions."""
+    i = _inputs(spark, folder)
+    return M.predict(J.train(i, M.FINAL, model_store(spark)), i.stored_training_matrix())
 
 
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +326,7 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
-    return J.tune(_inputs(spark, folder), model_store(spark))
+    return J.tune(_inputs(spark, folder), run_folder(spark, "grid-search"))
 
 
 # --- whole jobs -------------------------------------------------------------------------------------
@@ -346,7 +348,7 @@ def rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_and_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     _, preds = J.tune_and_predict_job(_inputs(spark, folder), run_folder(spark, "predictions"),
-                                      model_store(spark))
+                                      run_folder(spark, "grid-search"), model_store(spark))
     return preds
 
 
@@ -387,9 +389,36 @@ def profile_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     return Q.profile_rating_gap(i.ratings, i.users, i.businesses)
 
 
-# --- item-based collaborative filtering ------------------------------------------------------
+def leak_free_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error with user and business averages rebuilt from the training ratings."""
+    return J.leak_free_report_job(_inputs(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the pairs to score has moved from the training data."""
+    i = _inputs(spark, folder).materialise_entities()
+    return drift.feature_drift(i.training_matrix, i.scoring_matrix)
+
+
+# --- collaborative filtering and recommendations ----------------------------------------------
+
+def similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten businesses most similar to each one by how the same users rated them."""
+    return similar.similar_businesses(similar.kept(similar.rating_deviations(_inputs(spark, folder).ratings)))
+
+
+def recommend_businesses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten open businesses for every user that they haven't rated and should like."""
+    i = _inputs(spark, folder).materialise_entities()
+    return J.recommend_businesses_job(i, J.trained_model(i, model_store(spark)))
+
+
+def hybrid_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether mixing item-based estimates into the model's predictions helps."""
+    i = _inputs(spark, folder).materialise_entities()
+    return J.hybrid_report_job(i, J.trained_model(i, model_store(spark)))
+
 
 def item_based_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return item_cf.item_based_scores(i.ratings, i.pairs)
-

@@ -9,6 +9,7 @@ whose output involves a trained model or an estimate have no entry.
 
 from __future__ import annotations
 
+
 AS_OF = "2020-01-01 00:00:00"
 NUMBER = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
@@ -330,18 +331,15 @@ SELECT 'business', count(*), avg(abs(profile - mean)),
        avg(CASE WHEN abs(profile - mean) <= 0.5 THEN 1.0 ELSE 0.0 END),
        corr(profile, mean) FROM bm"""
 
-# In-memory row sizes used for broadcast decisions: 16 bytes of header, 64 per
-# text field and 8 per fixed-width field (profiles: 1 text, 16 numbers;
-# user features: 1 text, 7 numbers).
-_PROFILE_ROW_BYTES = 16 + 64 + 16 * 8
-_USER_ROW_BYTES = 16 + 64 + 7 * 8
+# In-memory sizes used for broadcast decisions: 16 bytes per row and per text, the
+# text's own bytes, and 8 per number (profiles: 16 numbers; user features: 7).
 _BROADCAST_BUDGET = 128 * 1024 * 1024
 
 
-def _sizing(name: str, fact: str, entity: str, key: str, width: int) -> str:
+def _sizing(name: str, fact: str, entity: str, key: str, numbers: int) -> str:
+    size = f"(SELECT CAST(coalesce(sum(32 + coalesce(strlen({key}), 0) + 8 * {numbers}), 0) AS BIGINT) FROM {entity})"
     return f"""SELECT '{name}' AS join_name, (SELECT count(*) FROM {entity}) AS entity_rows,
-  (SELECT count(*) FROM {entity}) * {width} AS entity_bytes,
-  (SELECT count(*) FROM {entity}) * {width} <= {_BROADCAST_BUDGET} AS broadcast,
+  {size} AS entity_bytes, {size} <= {_BROADCAST_BUDGET} AS broadcast,
   (SELECT count(*) FROM {fact}) AS fact_rows, hottest_key,
   n / (SELECT count(*) FROM {fact}) AS hottest_share
 FROM (SELECT {key} AS hottest_key, count(*) AS n FROM {fact}
@@ -349,12 +347,32 @@ FROM (SELECT {key} AS hottest_key, count(*) AS n FROM {fact}
 
 
 JOIN_SIZING_REPORT_SQL = _with(_RR, _RP, _UF, *_PROFILE_CTES) + "\nUNION ALL\n".join([
-    _sizing("ratings_businesses", "rr", "prof", "business_id", _PROFILE_ROW_BYTES),
-    _sizing("ratings_users", "rr", "uf", "user_id", _USER_ROW_BYTES),
-    _sizing("pairs_businesses", "rp", "prof", "business_id", _PROFILE_ROW_BYTES),
-    _sizing("pairs_users", "rp", "uf", "user_id", _USER_ROW_BYTES),
+    _sizing("ratings_businesses", "rr", "prof", "business_id", 16),
+    _sizing("ratings_users", "rr", "uf", "user_id", 7),
+    _sizing("pairs_businesses", "rp", "prof", "business_id", 16),
+    _sizing("pairs_users", "rp", "uf", "user_id", 7),
 ])
 
+SIMILAR_BUSINESSES_SQL = _with(_RR) + """SELECT business_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity, common_raters FROM (
+  WITH rated AS (SELECT user_id, business_id, avg(stars) AS r FROM rr GROUP BY ALL),
+  gaps AS (SELECT user_id, business_id, r - avg(r) OVER (PARTITION BY user_id) AS gap FROM rated),
+  dev AS (SELECT user_id, business_id, CASE WHEN abs(gap) < 1e-9 THEN 0.0 ELSE gap END AS d FROM gaps),
+  len AS (SELECT business_id, sum(d * d) AS l FROM dev GROUP BY business_id),
+  met AS (SELECT a.business_id, b.business_id AS similar_id, sum(a.d * b.d) AS product, count(*) AS common_raters
+          FROM dev a JOIN dev b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY ALL),
+  sim AS (SELECT met.business_id, similar_id, product / sqrt(x.l * y.l) AS similarity, common_raters
+          FROM met JOIN len x ON x.business_id = met.business_id JOIN len y ON y.business_id = similar_id
+          WHERE x.l * y.l > 0 AND common_raters >= 2)
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY round(similarity, 12) DESC, similar_id) AS rank
+  FROM sim WHERE similarity > 1e-9) WHERE rank <= 10"""
+
+FEATURE_DRIFT_SQL = _with(_RR, _RP, _UF, *_PROFILE_CTES, f"train AS ({_matrix('rr')})", f"score AS ({_matrix('rp')})") + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM score) AS n_score,
+  (SELECT avg({c}) FROM train) AS mean_train, (SELECT avg({c}) FROM score) AS mean_score, max(abs(upto_train - upto_score)) AS max_gap
+FROM (SELECT sum(t) OVER up / sum(t) OVER () AS upto_train, sum(s) OVER up / sum(s) OVER () AS upto_score
+      FROM (SELECT v, sum(t) AS t, sum(s) AS s FROM (SELECT {c} AS v, 1 AS t, 0 AS s FROM train
+            UNION ALL SELECT {c}, 0, 1 FROM score) GROUP BY v) WINDOW up AS (ORDER BY v))""" for c in _FEATURES)
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "read_ratings": READ_RATINGS_SQL,
@@ -411,5 +429,7 @@ REFERENCE_SQL = {
     "stream_checkin_totals": CHECKIN_TOTALS_BY_BUSINESS_SQL,
     "upsert_business_profiles": BUSINESS_PROFILE_SQL,
     "profile_rating_gap": PROFILE_RATING_GAP_SQL,
+    "similar_businesses": SIMILAR_BUSINESSES_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
     "join_sizing_report": JOIN_SIZING_REPORT_SQL,
 }

@@ -116,15 +116,17 @@ def read_photos(raw: DataFrame) -> DataFrame:
 # --- original export files ---------------------------------------------------
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Rating or pair lines of a CSV export as raw text fields.
+    """Rating or pair lines of a CSV export as raw text fields, without header lines.
 
-    Lines are split at every comma with no quoting, as the exports are written;
-    a third field may be absent (unlabelled pairs).
+    Lines are split at every comma with no quoting, as the exports are written.  A
+    third field may be absent (unlabelled pairs); a line without a second one fails
+    the read.
     """
     parts = F.split(F.col("value"), ",")
-    return spark.read.text(path).select(
+    lines = spark.read.text(path).filter(~F.col("value").contains(C.HEADER_MARKER))
+    return lines.select(
         parts.getItem(0).alias("user_id"),
-        parts.getItem(1).alias("business_id"),
+        C.require(F.try_element_at(parts, F.lit(2)), F.size(parts) >= 2, "a line without business_id").alias("business_id"),
         F.try_element_at(parts, F.lit(3)).alias("stars"),
     )
 
@@ -136,12 +138,11 @@ def read_profiles_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     well as bare ones; the typed readers cast them and fail on bad values.
     Attributes arrive as nested JSON objects in these exports and are kept as
     JSON text, so ``read_business_profiles`` parses them the same way as
-    stored tables.  Malformed lines fail the read.
+    stored tables.  Categories, a list on some lines and text on others, become a
+    semi-structured value.  Malformed lines fail the read.
     """
     numeric = (T.LongType, T.IntegerType, T.DoubleType)
-    schema = T.StructType([
-        T.StructField(f.name, T.StringType() if isinstance(f.dataType, numeric) else f.dataType)
-        for f in TABLE_SCHEMAS[name].fields])
+    types = {f.name: T.VariantType() if f.name == "categories" else f.dataType for f in TABLE_SCHEMAS[name].fields}
+    schema = T.StructType([T.StructField(c, T.StringType() if isinstance(t, numeric) else t) for c, t in types.items()])
     raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if isinstance(f.dataType, numeric)
-                        else F.col(f.name) for f in TABLE_SCHEMAS[name].fields])
+    return raw.select(*[F.col(c).cast(t).alias(c) if isinstance(t, numeric) else F.col(c) for c, t in types.items()])

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.plans import jobs as J
-from ratecast.plans import model as M
 from ratecast.plans.inputs import RatingInputs
 from ratecast.plans.on_tables import model_store
 from ratecast.session import run_folder
@@ -24,7 +23,7 @@ def _run_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def stream_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    i = RatingInputs(spark, folder)
+    i = RatingInputs(spark, folder).materialise_entities()
     out, ckpt = _run_dirs(spark, "stream-training-rows")
     src = SJ.file_stream(spark, SJ.table_glob(folder, "ratings"), "ratings")
     SJ.stream_training_rows(src, i.user_features, i.profile, out, ckpt).awaitTermination()
@@ -32,8 +31,8 @@ def stream_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    i = RatingInputs(spark, folder)
-    model = J.train(i, M.FINAL, model_store(spark))
+    i = RatingInputs(spark, folder).materialise_entities()
+    model = J.trained_model(i, model_store(spark))
     out, ckpt = _run_dirs(spark, "stream-score-pairs")
     src = SJ.file_stream(spark, SJ.table_glob(folder, "pairs"), "pairs")
     SJ.stream_score_pairs(src, model, i.user_features, i.profile, out, ckpt).awaitTermination()
@@ -56,8 +55,8 @@ def stream_checkin_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    i = RatingInputs(spark, folder)
-    model = J.train(i, M.FINAL, model_store(spark))
+    i = RatingInputs(spark, folder).materialise_entities()
+    model = J.trained_model(i, model_store(spark))
     out, ckpt = _run_dirs(spark, "stream-holdout-rmse")
     src = SJ.file_stream(spark, SJ.table_glob(folder, "pairs"), "pairs")
     SJ.stream_error_sums(src, model, i.user_features, i.profile, out, ckpt).awaitTermination()
