@@ -7,13 +7,10 @@ Every function takes (spark, folder), reads the whole ``documents`` or
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ratecast.llm import curve_search, examples, packing, personal_data, pivot_clusters, quality_model, quality_rules
 from ratecast.llm import simhash_dedup, source_mixing, term_fingerprints, token_attribution, token_records, toxicity, vector_codes
@@ -84,17 +81,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-@F.arrow_udf(LongType())
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    """Checksum of each list of token ids as little-endian 32-bit integers."""
-    values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document and its place in a sequence of 1024 tokens."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packed.select("doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +109,7 @@ def edit_fingerprints(docs: DataFrame, edits: DataFrame) -> DataFrame:
     lexicon = term_fingerprints.build_lexicon(docs)
     measured = edits.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
     prints = stored(term_fingerprints.add_fingerprints(measured, lexicon, {"text": "fingerprint", "edited": "edited_fingerprint"}), "term-fingerprints")
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
     like = term_fingerprints.likeness_of
     return prints.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",

@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from ratecast.llm.storage import stored
 from ratecast.llm.tokens import encoder
 
-PIECES = "row long, doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "row long, doc_id long, piece int, start long, length long, ids binary"
 PLACED = "row long, length long, sequence_id long, offset long, again boolean"
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int, plain_text: bool = False) -> DataFrame:
     """Pieces of at most ``room`` tokens; of a longer document the first piece takes the remainder."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, plain_text=plain_text), np.array([end_id], "<u4").tobytes()
         for rows in batches:
             for i in range(0, rows.num_rows, 256):
                 some, out = rows.slice(i, 256).to_pydict(), []
@@ -45,10 +45,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) ->
                         out.append((row, doc, piece, begin, stop - begin))
                         begin, stop, piece = stop, stop + room, piece + 1
                 # Pieces follow each other in the joined ids as they do in ``out``.
-                ids = np.frombuffer(b"".join(x + end for x in texts), "<i4")
+                ids = pa.py_buffer(b"".join(x + end for x in texts))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
-                bounds = np.cumsum([0, *(x[4] for x in out)], dtype=np.int32)
-                columns.append(pa.ListArray.from_arrays(bounds, ids))
+                bounds = np.cumsum([0, *(4 * x[4] for x in out)], dtype=np.int32)
+                columns.append(pa.Array.from_buffers(pa.binary(), len(out), [None, pa.py_buffer(bounds), ids]))
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "piece", "start", "length", "ids"])
 
     named = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
@@ -141,13 +141,15 @@ def pack_lengths(items: DataFrame, room: int, group_rows: int = 50_000, rounds:
     return out.select("row", "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 1024, plain_text: bool = False) -> DataFrame:
     """Every piece with its sequence: doc_id, piece, start, length, ids, sequence_id, offset, row.
 
-    ``ids`` holds the piece's token ids, which lie in the sequence from ``offset`` on.
+    ``ids`` holds the piece's token ids as little-endian 32-bit integers; they lie in
+    the sequence from ``offset`` on.  With ``plain_text``, strings of special tokens in
+    a text are encoded as ordinary text, so no document can end a sequence early.
     ``row`` tells repeated rows apart.  Full pieces have a sequence each.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer, end_id, room), "pieces")
+    pieces = stored(tokenized_pieces(docs, tokenizer, end_id, room, plain_text), "pieces")
     short = pieces.where(F.col("length") < room)
     full = pieces.where(F.col("length") == room).withColumns(
         {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql.types import DoubleType
 TERM = re.compile(r"\w+")
 SUBSETS = 64
 LEVELS = 2
+SLICE = 200  # texts held as Python strings at a time
 ODD = np.random.default_rng(11).integers(0, 2**63, SUBSETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -99,13 +101,16 @@ def add_fingerprints(docs: DataFrame, lexicon: dict[str, int], columns: dict[str
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     kept = [f for f in docs.schema.fields if f.name not in columns]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            made = {name: [fingerprint(t, shared.value) for t in rows[c].fillna("")] for c, name in columns.items()}
-            yield rows.drop(columns=list(columns)).assign(**made)
+            for i in range(0, rows.num_rows, SLICE):
+                some = rows.slice(i, SLICE)
+                made = [pa.array([fingerprint(t or "", shared.value) for t in some.column(c).to_pylist()], pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays([*some.columns[:len(kept)], *made], names)
 
+    names = [*(f.name for f in kept), *columns.values()]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{n}` string" for n in columns.values()])
-    return docs.select(*[f"`{f.name}`" for f in kept], *columns).mapInPandas(run, schema)
+    return docs.select(*[f"`{f.name}`" for f in kept], *columns).mapInArrow(run, schema)
 
 
 @F.pandas_udf(DoubleType())

@@ -49,7 +49,7 @@ def section_tokens(docs: DataFrame, tokenizer: str, lengths: str = "lengths") ->
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer, spans=True)
+        encode = encoder(tokenizer, spans=True, plain_text=True)
         for rows in batches:
             documents, columns = [], []
             for i, (text, sizes) in enumerate(zip(rows["text"], rows["lengths"])):

@@ -28,13 +28,17 @@ def packed(ids: list[int]) -> bytes:
 
 
 class TextEncoder:
-    """Encodes texts to ids and, on request, to the code-point span of each token."""
+    """Encodes texts to ids and, on request, to the code-point span of each token.
 
-    def __init__(self, path: str, spans: bool = False) -> None:
+    A special token's string in a text becomes that token, as the library has it, or
+    with ``plain_text`` the ids of ordinary text.
+    """
+
+    def __init__(self, path: str, spans: bool = False, plain_text: bool = False) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_text
         self.spans = spans
         self.memory: dict[str, tuple[bytes, bytes] | bytes] = {}
         plain = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
@@ -42,7 +46,8 @@ class TextEncoder:
         # A tokenizer that drops white space needs the words only.
         self.cut = re.compile(f"[^{SPACE}]+" if bare and not spans else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self.mark = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)").fullmatch
-        if any(np.frombuffer(self.ids([t])[0], "<u4").tolist() != plain(t) for t in PROBES):
+        special = [f"a {t} b{t}c\n{t} " for t in map(str, self.tokenizer.get_added_tokens_decoder().values())]
+        if any(np.frombuffer(self.ids([t])[0], "<u4").tolist() != plain(t) for t in (*PROBES, *special)):
             self.cut = lambda t: [t] if t else []
             self.memory.clear()
 
@@ -95,10 +100,10 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, spans: bool = False) -> TextEncoder:
+def encoder(path: str, spans: bool = False, plain_text: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once per worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-    return TextEncoder(path, spans)
+    return TextEncoder(path, spans, plain_text)
 
 
 def tokenizer_file(name: str) -> str:

@@ -220,7 +220,7 @@ def test_packing_places_every_token_once(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     plain, found, sequences = Tokenizer.from_file(path), Counter(), {}
     for r in packing.pack_documents(docs, path, 2).collect():
-        found[r.doc_id, r.start, r.length, tuple(r.ids)] += 1
+        found[r.doc_id, r.start, r.length, tuple(np.frombuffer(r.ids, "<u4").tolist())] += 1
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     expected = Counter()
     for r in docs.collect():
@@ -243,7 +243,7 @@ def test_packing_places_every_token_once(docs, empty):
 def test_packed_sequences_report_checksums_of_the_ids(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2).collect()
-    expected = Counter((r.doc_id, r.piece, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in packed)
+    expected = Counter((r.doc_id, r.piece, zlib.crc32(r.ids)) for r in packed)
     found = on_tables.packed_sequences(spark, str(tmp_path)).collect()
     assert Counter((r.doc_id, r.piece, r.ids_crc32) for r in found) == expected
 
@@ -258,6 +258,20 @@ def test_a_text_with_more_words_than_the_memory_holds_is_encoded(monkeypatch, sp
         assert np.frombuffer(encode.ids([text])[0], "<u4").tolist() == plain
 
 
+@needs_tokenizer
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_strings_of_special_tokens_are_the_tokens_or_plain_text(name):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    special = [str(t) for t in plain.get_added_tokens_decoder().values()]
+    text = "one " + " two".join(special) + " three" + "x".join(special)
+    for plain_text in (False, True):
+        plain.encode_special_tokens = plain_text
+        ids = np.frombuffer(tokens.TextEncoder(tokenizer_file(name), plain_text=plain_text).ids([text])[0], "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
 @needs_tokenizer
 def test_token_records_round_trip(docs, empty, tmp_path):
     from tokenizers import Tokenizer
