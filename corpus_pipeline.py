@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 1024."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, plain_text=True)
 
 
 STAGES = [
