@@ -9,7 +9,6 @@ whose output involves a trained model or an estimate have no entry.
 
 from __future__ import annotations
 
-
 AS_OF = "2020-01-01 00:00:00"
 NUMBER = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
