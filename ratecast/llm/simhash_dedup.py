@@ -22,7 +22,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.llm.components import connected_components, smallest_labels
@@ -46,15 +46,15 @@ def simhash(text: str | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """doc_id and its fingerprint as a signed long, over whole texts."""
+    """doc_id, key (a hash of the text) and the text's fingerprint as a signed long."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             prints = np.array([simhash(t, width) for t in rows["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "fingerprint": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "key": rows["key"], "fingerprint": prints.view(np.int64)})
 
-    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return known.mapInPandas(run, "doc_id long, fingerprint long")
+    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), "text")
+    return known.mapInPandas(run, "doc_id long, key long, fingerprint long")
 
 
 def _half(prints: np.ndarray, shift: int) -> np.ndarray:
@@ -167,7 +167,7 @@ def near_links(prints: DataFrame, bits: int = 3, shard_rows: int = 16_000, sampl
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
-    """doc_id, fingerprint, component_id (smallest doc_id reachable over links).
+    """doc_id, key, fingerprint, component_id (smallest doc_id reachable over links).
 
     Links join fingerprints that differ in at most ``bits`` bits (0 to 3).  Null
     and blank texts have fingerprint 0, which links like any other.  Rows without
@@ -180,15 +180,24 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
     groups = connected_components(near_links(firsts, bits))
     named = firsts.join(groups, firsts["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return own.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return own.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: the smallest doc_id of a group stays.
 
-    Columns are unchanged.  Of rows with one doc_id, one stays; rows without
-    doc_id can't be told apart by it and all stay.
+    Columns are unchanged.  Rows that share a doc_id but not a text are documents of
+    their own; of exact repeats one row stays.  Rows without doc_id can't be told
+    apart by it and all stay.
     """
-    copies = near_duplicates(docs, width, bits).where("component_id <> doc_id").select("doc_id").distinct()
-    known = docs.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    found = stored(near_duplicates(docs, width, bits), "near-duplicates")
+    copies = found.where("component_id <> doc_id").select("doc_id", "key").distinct()
+    # Where one id names several texts of a group, the one with the smallest key stays.
+    first = Window.partitionBy("doc_id").orderBy("key")
+    twins = found.where("component_id = doc_id").select("doc_id", "key").distinct().withColumn("n", F.row_number().over(first)).where("n > 1").drop("n")
+    key = F.xxhash64("text")
+    name = "_key" + "_" * max(map(len, docs.columns))
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn(name, key)
+    gone = copies.unionByName(twins).withColumnRenamed("key", name)
+    known = known.join(gone, ["doc_id", name], "left_anti").dropDuplicates(["doc_id", name])
     return known.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))

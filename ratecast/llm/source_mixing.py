@@ -15,7 +15,6 @@ All chance comes from hashes of doc_id: reruns agree.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -100,21 +99,18 @@ def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return choices[np.lexsort((documents, words))[0]].astype(float)
 
 
-def _settle(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """One group's flight; the last group of a source also lands."""
-
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["draw", "doc_id", "part"])
-        size, chance = rows["size"].to_numpy(float), rows["chance"].to_numpy(float).copy()
-        held = np.flatnonzero((chance > CLOSE) & (chance < 1 - CLOSE))[-LANDING:] if last else np.empty(0, int)
-        flying = np.setdiff1d(np.arange(len(size)), held)
-        chance[flying] = cube_flight(chance[flying], size[flying], rows["draw"].to_numpy()[flying])
-        if last:
-            open_ = np.flatnonzero((chance > 0) & (chance < 1))
-            chance[open_] = land(size[open_], chance[open_])
-        return rows.assign(chance=chance)
-
-    return settle
+def _settle(rows: pd.DataFrame) -> pd.DataFrame:
+    """One group's flight; a source that fits one group also lands."""
+    rows = rows.sort_values(["draw", "doc_id", "part"])
+    last = rows["groups"].iloc[0] == 1
+    size, chance = rows["size"].to_numpy(float), rows["chance"].to_numpy(float).copy()
+    held = np.flatnonzero((chance > CLOSE) & (chance < 1 - CLOSE))[-LANDING:] if last else np.empty(0, int)
+    flying = np.setdiff1d(np.arange(len(size)), held)
+    chance[flying] = cube_flight(chance[flying], size[flying], rows["draw"].to_numpy()[flying])
+    if last:
+        open_ = np.flatnonzero((chance > 0) & (chance < 1))
+        chance[open_] = land(size[open_], chance[open_])
+    return rows.assign(chance=chance)
 
 
 def balanced_sample(units: DataFrame, group_rows: int = 20_000) -> DataFrame:
@@ -122,7 +118,8 @@ def balanced_sample(units: DataFrame, group_rows: int = 20_000) -> DataFrame:
 
     ``chance`` comes in as inclusion probability; ``draw`` is uniform in [0, 1).
     A level splits every source into groups of about ``group_rows`` and passes on
-    what they leave open, so no task holds a whole source.
+    what they leave open, so no task holds a large source whole.  A source lands at
+    the level where it fits one group, whatever the others hold.
     """
     names = units.columns
     settled = []
@@ -133,9 +130,8 @@ def balanced_sample(units: DataFrame, group_rows: int = 20_000) -> DataFrame:
         if not most:
             break
         place = F.pmod(F.xxhash64("doc_id", "part", F.lit(level)), F.col("groups"))
-        dealt = with_source(units, counts).select(*names, place.alias("bucket"))
-        moved = stored(dealt.groupBy("source", "bucket").applyInPandas(
-            _settle(most == 1), dealt.schema).select(names), "cube-level")
+        dealt = with_source(units, counts).select(*names, "groups", place.alias("bucket"))
+        moved = stored(dealt.groupBy("source", "bucket").applyInPandas(_settle, dealt.schema).select(names), "cube-level")
         if most == 1:
             settled.append(moved)
             break
