@@ -169,3 +169,25 @@ def hybrid_report_job(inputs: RatingInputs, model: PipelineModel) -> DataFrame:
     scored = M.predict(model, inputs.scoring_matrix).filter(F.col("stars").isNotNull())
     both = item_cf.item_based_scores(inputs.ratings, kept(scored.withColumnRenamed("prediction", "by_model")), extra=("by_model",))
     return E.blend_report(both, "by_model", "prediction")
+
+
+def error_quantiles(matrix: DataFrame, params: M.BoostParams, coverage: float, parts: int = 5) -> tuple[float, float]:
+    """The range that holds ``coverage`` of a model's errors on ratings it hasn't seen.
+
+    A model is trained without one part of the rated pairs and tried on that part.
+    The quantiles come from a mergeable sketch with a rank error of one in 10,000.
+    """
+    held_out = own_averages.part_of(parts) == 0
+    model = M.fit_rating_model(matrix.filter(~held_out), params)
+    error = F.col("stars") - F.col("prediction")
+    tails = F.array(F.lit((1 - coverage) / 2), F.lit((1 + coverage) / 2))
+    low, high = M.predict(model, matrix.filter(held_out)).agg(F.percentile_approx(error, tails, 10_000)).first()[0] or (0.0, 0.0)
+    return min(low, 0.0), max(high, 0.0)
+
+
+def prediction_intervals_job(inputs: RatingInputs, model: PipelineModel, coverage: float = 0.9,
+                             params: M.BoostParams = M.FINAL) -> DataFrame:
+    """Every prediction with the range that holds the true rating with probability ``coverage``."""
+    low, high = error_quantiles(inputs.stored_training_matrix(), params, coverage)
+    scored = M.predict(model, inputs.scoring_matrix)
+    return scored.select("*", (F.col("prediction") + low).alias("lower"), (F.col("prediction") + high).alias("upper"))

@@ -136,7 +136,8 @@ def predict(model: PipelineModel, matrix: DataFrame, extra: tuple[str, ...] = ()
     """Each matrix row with its prediction; keys, label and ``extra`` stay in the row."""
     keep = [c for c in ("user_id", "business_id", LABEL, *extra) if c in matrix.columns]
     feats = model.stages[0].getInputCols()
-    scored = model.transform(matrix.select(*keep, *[F.col(f).cast("double").alias(f) for f in feats]))
+    others = [c for c in keep if c not in feats]
+    scored = model.transform(matrix.select(*others, *[F.col(f).cast("double").alias(f) for f in feats]))
     return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
 
 

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions import columns as C
 from ratecast.operators import features as X
-from ratecast.operators import drift, item_cf, similar
+from ratecast.operators import attributes, drift, factors, item_cf, similar
 from ratecast.operators import quality as Q
+from ratecast.operators.split import write_split
 from ratecast.operators.validation import input_violations as _violations
 from ratecast.plans import evaluation as E
 from ratecast.plans import jobs as J
 from ratecast.plans import model as M
+from ratecast.plans.explain import explain_predictions
 from ratecast.plans.inputs import RatingInputs
 from ratecast.session import checkpoint_dir, run_folder
 from ratecast.sources import sinks
@@ -400,6 +402,35 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(i.training_matrix, i.scoring_matrix)
 
 
+def explain_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prediction broken down into what each feature added or took away."""
+    i, model = _trained(spark, folder)
+    return explain_predictions(model, i.scoring_matrix)
+
+
+def prediction_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prediction with the range that holds nine of ten true ratings."""
+    i, model = _trained(spark, folder)
+    return J.prediction_intervals_job(i, model)
+
+
+def ranking_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the model, and the displayed rating, order two businesses as their user does."""
+    i, model = _trained(spark, folder)
+    scored = M.predict(model, i.scoring_matrix, extra=("stars_biz",))
+    return E.ranking_report(scored, {"model_accuracy": "prediction", "displayed_accuracy": "stars_biz"})
+
+
+def split_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings cut into a training and a hold-out part, each written as a CSV folder."""
+    return write_split(_inputs(spark, folder).ratings, run_folder(spark, "split-ratings"))
+
+
+def attribute_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attribute value of the business profiles, how often it occurs and its mean stars."""
+    return attributes.attribute_values(_inputs(spark, folder).businesses)
+
+
 # --- collaborative filtering and recommendations ----------------------------------------------
 
 def similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,6 +438,13 @@ def similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_businesses(similar.kept(similar.rating_deviations(_inputs(spark, folder).ratings)))
 
 
+def latent_factor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict pairs from tastes learned from the ratings alone, without any profile."""
+    i, out = _inputs(spark, folder), run_folder(spark, "latent-factors")
+    factors.learn_factors(i.ratings, out)
+    return factors.factor_scores(i.pairs, out)
+
+
 def recommend_businesses_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten open businesses for every user that they haven't rated and should like."""
     i = _inputs(spark, folder).materialise_entities()
