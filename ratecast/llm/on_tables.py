@@ -103,17 +103,11 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Fingerprints of texts and of edited versions, and how alike they are.
 
-    ``edits`` has columns doc_id, next_id, text and edited; the lexicon comes from
-    ``docs``.  near_next compares a text with that of next_id.
+    ``edits`` has columns run, doc_id, text and edited and is in order (see
+    ``term_fingerprints.compare_in_order``); the lexicon comes from ``docs``.
     """
-    lexicon = term_fingerprints.build_lexicon(docs)
     measured = edits.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
-    prints = stored(term_fingerprints.add_fingerprints(measured, lexicon, {"text": "fingerprint", "edited": "edited_fingerprint"}), "term-fingerprints")
-    following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    like = term_fingerprints.likeness_of
-    return prints.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        like("fingerprint", "edited_fingerprint").alias("near_edited"), like("fingerprint", "next_fingerprint").alias("near_next"))
+    return term_fingerprints.compare_in_order(measured, term_fingerprints.build_lexicon(docs))
 
 
 def _hex_codes(codes: Column) -> Column:

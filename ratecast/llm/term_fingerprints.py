@@ -20,17 +20,18 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TERM = re.compile(r"\w+")
 SUBSETS = 64
 LEVELS = 2
 SLICE = 200  # texts held as Python strings at a time
+COMPARED = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+                      ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
 ODD = np.random.default_rng(11).integers(0, 2**63, SUBSETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,8 +53,9 @@ def fingerprint(text: str, lexicon: dict[str, int]) -> str:
     A text without any lexicon term is told apart by all its terms.
     """
     found = set(TERM.findall(text.lower()))
-    terms = sorted(lexicon.keys() & found) or sorted(found)
-    hashes = np.array([lexicon.get(t) or term_hash(t) for t in terms], dtype=np.uint64)
+    known = {t: h for t in found if (h := lexicon.get(t))} or {t: term_hash(t) for t in found}
+    terms = sorted(known)
+    hashes = np.array([known[t] for t in terms], dtype=np.uint64)
     # Multiplying by an odd number reshuffles the high bits: one random order per subset.
     mixed = (ODD[:, None] * hashes[None, :]) >> np.uint64(40)
     first = int(np.log2(len(terms))) + 1 if terms else 1
@@ -113,7 +115,30 @@ def add_fingerprints(docs: DataFrame, lexicon: dict[str, int], columns: dict[str
     return docs.select(*[f"`{f.name}`" for f in kept], *columns).mapInArrow(run, schema)
 
 
-@F.pandas_udf(DoubleType())
-def likeness_of(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``likeness`` of two fingerprint columns."""
-    return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float)
+def compare_in_order(rows: DataFrame, lexicon: dict[str, int]) -> DataFrame:
+    """Fingerprints of texts and their edited versions, and how alike neighbours are.
+
+    ``rows`` has the columns run, doc_id, n_chars, text, edited and edited_sha256, and
+    lies in order in its partitions.  A text is followed by the next row of its run;
+    the last row of a run only follows others, and gives no result.  near_edited and
+    near_next compare a text with its edited version and with the text that follows.
+    Each text is fingerprinted once, and only short values leave the pass.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, names = None, COMPARED.names
+        for batch in batches:
+            for i in range(0, batch.num_rows, SLICE):
+                out = []
+                for row in batch.slice(i, SLICE).to_pylist():
+                    own = fingerprint(row["text"] or "", shared.value)
+                    if before and before[0] == row["run"]:
+                        out.append((*before[1:], likeness(before[4], own)))
+                    before = None
+                    if row["edited"] is not None:
+                        edited = fingerprint(row["edited"], shared.value)
+                        before = (row["run"], row["doc_id"], row["n_chars"], row["edited_sha256"], own, edited, likeness(own, edited))
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], COMPARED)
+
+    return rows.select("run", "doc_id", "n_chars", "text", "edited", "edited_sha256").mapInArrow(run, from_arrow_schema(COMPARED))
