@@ -32,7 +32,7 @@ LEVELS = 2
 SLICE = 200  # texts held as Python strings at a time
 COMPARED = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
                       ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
-ODD = np.random.default_rng(11).integers(0, 2**63, SUBSETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ODD = np.random.default_rng(11).integers(0, 2**31, SUBSETS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def term_hash(term: str) -> int:
@@ -57,13 +57,14 @@ def fingerprint(text: str, lexicon: dict[str, int]) -> str:
     terms = sorted(known)
     hashes = np.array([known[t] for t in terms], dtype=np.uint64)
     # Multiplying by an odd number reshuffles the high bits: one random order per subset.
-    mixed = (ODD[:, None] * hashes[None, :]) >> np.uint64(40)
+    mixed = ODD[:, None] * (hashes >> np.uint64(32)).astype(np.uint32)[None, :]
     first = int(np.log2(len(terms))) + 1 if terms else 1
-    subset, term = np.nonzero(mixed < np.uint64(max(1, (1 << 24) >> first)))  # by subset, terms sorted
+    chosen = np.flatnonzero(mixed < np.uint32(max(1, (1 << 32) >> first)))
+    subset, term = np.divmod(chosen, max(1, len(terms)))  # by subset, terms sorted
     out = []
     for level in range(first, first + LEVELS):
         if level > first:  # subsets of a level lie within those of the one before
-            inside = mixed[subset, term] < np.uint64(max(1, (1 << 24) >> level))
+            inside = mixed[subset, term] < np.uint32(max(1, (1 << 32) >> level))
             subset, term = subset[inside], term[inside]
         parts, held = ["."] * SUBSETS, np.unique(subset, return_index=True)
         data, ends = hashes[term].tobytes(), [*held[1][1:].tolist(), len(term)]
