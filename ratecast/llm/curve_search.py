@@ -18,7 +18,6 @@ Equal vectors are merged first, so a vector shared by many rows is searched once
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
