@@ -21,6 +21,7 @@ from ratecast.operators.validation import require_valid_inputs
 from ratecast.plans import evaluation as E
 from ratecast.plans import model as M
 from ratecast.plans.inputs import RatingInputs
+from ratecast.plans.refresh import PredictionStore
 from ratecast.sources import sinks
 
 
@@ -138,6 +139,12 @@ def score_with_saved_model_job(spark: SparkSession, inputs: RatingInputs,
     return sinks.read_predictions(spark, out_path)
 
 
+def refresh_predictions_job(inputs: RatingInputs, model: PipelineModel, store: PredictionStore) -> DataFrame:
+    """Score only the pairs that are new or whose features changed; see ``PredictionStore``."""
+    validate(inputs)
+    return store.refresh(model, inputs.scoring_matrix)
+
+
 def leak_free_report_job(inputs: RatingInputs, params: M.BoostParams = M.FINAL) -> DataFrame:
     """Hold-out error of a model whose averages come from the training ratings alone.
 
