@@ -18,6 +18,7 @@ without ``doc_id`` give no evidence, but words are hidden in them as in all othe
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,7 @@ PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<kind:string,start:long,end:long,value:string>>"
 WORD = r"[\p{L}\p{N}]+"
 TERM = "term"
+SECTION = 4096
 BROADCAST_TERMS = 500_000  # about 30 MB of short words
 
 
@@ -79,21 +81,57 @@ VALID = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array of longs, what ``step`` made of 0 and all elements before it.
+
+    A growing array is copied for every element, so the array is worked on in
+    blocks of about the root of its size: very many elements stay affordable.
+    """
+    def scan(some: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<long>").alias("out"))
+        add = lambda acc, x: F.struct(step(acc["at"], x).alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out"))
+        return F.aggregate(some, start, add, lambda acc: acc["out"])
+
+    def in_blocks(v: Column) -> Column:
+        size = F.greatest(F.size(v), F.lit(1))
+        width = F.ceil(F.sqrt(size)).cast("int")
+        return F.transform(F.sequence(F.lit(1), size, width), lambda i: F.slice(v, i, width))
+
+    zero = F.lit(0).cast("long")
+    return _once(_once(values, in_blocks), lambda blocks: F.flatten(
+        F.zip_with(blocks, scan(F.transform(blocks, lambda b: F.aggregate(b, zero, step)), zero), scan)))
+
+
 def _placed(text: Column, pattern: Column, kind: Column) -> Column:
     """Every match of ``pattern`` with its code-point span, from matches and gaps."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g).cast("long"))
     steps = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("m"), g.alias("g")))
     steps = F.filter(steps, lambda s: s["m"].isNotNull())
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("out"))
 
-    def add(acc: Column, s: Column) -> Column:
-        begin = acc["at"] + s["g"]
-        end = begin + F.length(s["m"])
-        span = F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), s["m"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"))
+    def span(s: Column, before: Column) -> Column:
+        begin = before + s["g"]
+        return F.struct(kind.alias("kind"), begin.alias("start"), (begin + F.length(s["m"])).alias("end"), s["m"].alias("value"))
+
+    return _once(steps, lambda found: F.zip_with(
+        found, _running(F.transform(found, lambda s: s["g"] + F.length(s["m"])), lambda a, b: a + b), span)).cast(SPAN)
+
+
+def _sections(text: Column) -> Column:
+    """``text`` in sections of ``SECTION`` characters, so that taking a part doesn't count from the text's start."""
+    return F.when(F.length(text) > SECTION, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SECTION}}}"), F.lit(0))).otherwise(F.array(text))
 
-    return F.aggregate(steps, start, add, lambda acc: acc["out"])
+
+def _part(sections: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text given as ``_sections``."""
+    first = F.floor(start / SECTION)
+    near = F.slice(sections, (first + 1).cast("int"), (F.floor(end / SECTION) - first + 1).cast("int"))
+    return F.substring(F.array_join(near, ""), (start - first * SECTION + 1).cast("int"), (end - start).cast("int"))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -109,13 +147,13 @@ def pattern_spans(text: Column) -> Column:
 def find_patterns(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """doc_id, key, spans, and near: per span its entity and the words on either side."""
     rows = docs.select("doc_id", _row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", "key", "text", pattern_spans(F.col("text")).alias("spans"))
+    rows = rows.select("doc_id", "key", _sections(F.col("text")).alias("sections"), pattern_spans(F.col("text")).alias("spans"))
     w = disclosure.window
 
     def around(s: Column) -> Column:
         first = F.greatest(s["start"] - w, F.lit(0))
-        left = F.substring(F.col("text"), (first + 1).cast("int"), (s["start"] - first).cast("int"))
-        right = F.substring(F.col("text"), (s["end"] + 1).cast("int"), F.lit(w))
+        left = _part(F.col("sections"), first, s["start"])
+        right = _part(F.col("sections"), s["end"], s["end"] + w)
         # A word cut by the window's edge is left out.
         left = F.when(first > 0, F.regexp_replace(left, rf"^{WORD}", "")).otherwise(left)
         right = F.when(F.length(right) == w, F.regexp_replace(right, rf"{WORD}$", "")).otherwise(right)
@@ -215,16 +253,12 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
         return F.when(s["kind"] == TERM, word).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
 
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), stand_in(s).alias("by"))))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def replace(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        fresh = s["start"] >= acc["at"]
-        return F.struct(F.when(fresh, s["end"]).otherwise(F.greatest(acc["at"], s["end"])).alias("at"),
-                        F.when(fresh, F.concat(acc["out"], gap, s["by"])).otherwise(acc["out"]).alias("out"))
-
-    end = lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
-    clean = F.when(F.size("spans") > 0, F.aggregate(ordered, begin, replace, end)).otherwise(text)
+    rows = rows.select("d", ordered.alias("spans"), _sections(text).alias("sections"))
+    reached = _running(F.col("spans.end"), lambda a, b: F.greatest(a, b))  # where the spans before each one end
+    pieces = F.zip_with("spans", reached, lambda s, at: F.when(
+        s["start"] >= at, F.concat(_part(F.col("sections"), at, s["start"]), s["by"])).otherwise(""))
+    rest = _part(F.col("sections"), F.array_max("spans.end"), F.length(text))
+    clean = F.when(F.size("spans") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
     rows = rows.select("d", clean.alias("clean"))
     new = {"text": F.col("clean")}
     if "n_chars" in columns:

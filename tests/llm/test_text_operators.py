@@ -180,6 +180,22 @@ def test_revealing_words_are_hidden_far_from_their_entity_too(spark):
     assert [(s.start, s.end) for s in spans[400]] == [(s.start, s.end) for s in spans[None]] == [(11, 19)]
 
 
+def test_a_text_with_very_many_addresses_is_cleaned_as_a_whole(spark):
+    # Made-up addresses; wide characters and sections of the text must not shift any place.
+    words = [f"é{'😀' * (i % 3)} w{i}" for i in range(20_000)]
+    text = "".join(f"{w} u{i}@mail.example.org " for i, w in enumerate(words))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert personal_data.sanitise(table).first().text == "".join(f"{w} [EMAIL] " for w in words)
+    spans = personal_data.find_patterns(table).select("spans").first().spans
+    assert len(spans) == len(words) and all(text[s.start:s.end] == s.value for s in spans)
+
+
+def test_of_overlapping_values_the_first_is_replaced(spark):
+    text = "x" * 5000 + " 10.0.0.1@mail.example.org +1 10.0.0.2 555 " + "y" * 5000  # made up
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert personal_data.sanitise(table).first().text == "x" * 5000 + " [EMAIL] [PHONE] " + "y" * 5000
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rows = [(k, invented(k, 5 + k % 90), ["a", "b", None, "c"][min(k % 10, 3)]) for k in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
