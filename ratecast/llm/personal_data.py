@@ -237,7 +237,8 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     Pattern spans become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``.
     Revealing words become ``[NUMBER]`` or ``[WORD]`` when generalised, and
-    vanish when removed.  Of overlapping spans the first one is replaced.
+    vanish when removed.  Overlapping spans are replaced together, by what stands for the
+    first one, or for the longest of those that start there.
     """
     columns = docs.columns
     found = stored(find_patterns(docs, disclosure), "personal-patterns")
@@ -252,7 +253,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
         word = F.when(F.element_at("hidden", F.lower(s["value"])), "").otherwise(general)
         return F.when(s["kind"] == TERM, word).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
 
-    ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), stand_in(s).alias("by"))))
+    ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), stand_in(s).alias("by"))))
     rows = rows.select("d", ordered.alias("spans"), _sections(text).alias("sections"))
     reached = _running(F.col("spans.end"), lambda a, b: F.greatest(a, b))  # where the spans before each one end
     pieces = F.zip_with("spans", reached, lambda s, at: F.when(
