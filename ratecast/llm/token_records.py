@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecast.llm.tokens import encoder
+from ratecast.session import file_system
 
 INDEX = "doc_id long, shard int, file string, offset long, place long, n_tokens long, width int"
 
@@ -57,13 +58,6 @@ def read_frame(stream) -> bytes:
     return body[:size]
 
 
-def file_system(folder: str):
-    """pyarrow's file system of a path or URI, and the path in it."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode and write all ``docs`` below ``folder``; returns the stored index.
 

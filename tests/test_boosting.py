@@ -57,3 +57,16 @@ def test_tables_of_medium_size_are_fitted(rows, monkeypatch):
     monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
     curve = M.loss_curve(fit(rows), rows)
     assert len(curve) == PARAMS.n_trees and curve[-1] < curve[0]
+
+
+def test_tasks_together_grow_the_model_of_one_task(spark, rows, monkeypatch):
+    held = M.predict(fit(rows), rows, ("a", "b", "c")).collect()
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    context = spark.sparkContext
+    context.setJobGroup("together", "")
+    try:
+        model = fit(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("together")) < PARAMS.n_trees * PARAMS.max_depth
+    assert sorted(held) == sorted(M.predict(model, rows, ("a", "b", "c")).collect())
