@@ -74,6 +74,10 @@ class TextEncoder:
         new = pieces.difference(self.memory)
         if not new:
             return self.memory
+        # A piece is remembered with at most two parts.
+        if len(self.memory) + 3 * len(new) <= REMEMBERED:
+            self._learn(new)
+            return self.memory
         known = {p: self.memory[p] for p in pieces.difference(new)}
         return known | self._learn(new)
 
