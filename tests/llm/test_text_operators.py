@@ -366,3 +366,9 @@ def test_quality_model_judges_held_out_texts(spark, docs):
     rows = spark.createDataFrame(list(enumerate(texts))[300:], "doc_id long, text string")
     assert np.mean([(r.score >= 0.5) == good[r.doc_id] for r in quality_model.score_quality(rows, model).collect()]) > 0.95
     assert quality_model.score_quality(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
+
+
+def test_known_words_are_not_copied_for_new_ones():
+    encode = tokens.TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    encode.ids(["some words"])
+    assert encode._known({"some", "others"}) is encode.memory
