@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,21 @@ def test_tasks_together_grow_the_model_of_one_task(spark, rows, monkeypatch):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("together")) < PARAMS.n_trees * PARAMS.max_depth
     assert sorted(held) == sorted(M.predict(model, rows, ("a", "b", "c")).collect())
+
+
+def test_features_counted_together_give_the_sums_of_each():
+    random, widths = np.random.default_rng(3), np.array([2, 60, 2, 9, 1, 40, 2, 256])
+    bins = np.stack([random.integers(0, w, 3000) for w in widths]).astype(np.uint8)
+    chunk = boosting._Chunk(bins, random.integers(1, 6, 3000).astype(float), random.integers(0, 1 << 63, 3000, np.uint64))
+    chunk.start_tree(5.0, 12345678901234567, 0.8)
+    chunk.at = random.integers(0, 20, 3000)
+    columns = boosting._Columns(np.array([0, 1, 2, 3, 4, 6, 7]), widths)
+    assert len(columns.packs[max(columns.packs)]) <= 3
+    for n_slots in (3, 12):
+        slot = np.where(np.arange(20) < n_slots, np.arange(20), -1)
+        rows = np.flatnonzero((chunk.at < n_slots) & chunk.sampled)
+        steps = chunk.weights[rows] - 2.0 ** boosting.CHUNK_BITS
+        for values, found in zip((np.ones(len(rows)), steps), chunk.sums(slot, n_slots, columns)):
+            each = [np.histogram2d(chunk.at[rows], bins[f][rows], [np.arange(n_slots + 1), np.arange(widths[f] + 1)], weights=values)[0]
+                    for f in columns.features]
+            assert (found == np.concatenate(each, axis=1)).all()
