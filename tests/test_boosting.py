@@ -89,3 +89,17 @@ def test_features_counted_together_give_the_sums_of_each():
             each = [np.histogram2d(chunk.at[rows], bins[f][rows], [np.arange(n_slots + 1), np.arange(widths[f] + 1)], weights=values)[0]
                     for f in columns.features]
             assert (found == np.concatenate(each, axis=1)).all()
+
+
+def test_scores_and_errors_are_those_of_the_fitted_trees(rows):
+    model = fit(rows)
+    found = {r[:3]: r[3] for r in M.predict(model, rows, ("a", "b", "c")).select("a", "b", "c", "prediction").collect()}
+    scored = model.transform(rows).select("a", "b", "c", "prediction").collect()
+    assert all(found[r[:3]] == pytest.approx(r[3], abs=1e-9) for r in scored)
+    errors = model.stages[-1].evaluateEachIteration(model.stages[0].transform(rows), "squared")
+    assert M.loss_curve(model, rows) == pytest.approx(errors, abs=1e-9)
+
+
+def test_scoring_runs_no_row_by_row_trees(rows):
+    plan = M.predict(fit(rows), rows)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan
